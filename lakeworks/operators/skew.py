@@ -1,0 +1,46 @@
+"""Finding and handling hot keys.
+
+One key (a bot user, a chatty device) may hold a large share of all rows.
+A hash shuffle on that key sends all of them to one task. The helpers here
+find such keys with one partially aggregated pass and route their rows
+through a path that splits them; the number of hot keys is bounded by
+construction (at most ``1 / fraction``), so broadcasting them is safe.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Hot when a key holds at least this share of the rows ...
+DEFAULT_FRACTION = 0.001
+# ... and at least this many rows.
+DEFAULT_MIN_ROWS = 1000
+
+
+def hot_keys(df: DataFrame, keys: list[str], fraction: float = DEFAULT_FRACTION,
+             min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """Keys holding at least ``max(min_rows, fraction * rows)`` rows.
+
+    At most ``1 / fraction`` keys qualify, so the result may be broadcast.
+    Null keys are never hot here: callers treat them on the ordinary path.
+    """
+    total = df.count()
+    threshold = max(int(min_rows), int(math.ceil(total * fraction)))
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return (
+        df.select(*keys).filter(cond)
+        .groupBy(*keys).count()
+        .filter(F.col("count") >= threshold)
+        .select(*keys)
+    )
+
+
+def split_by_keys(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is in keys_df, the other rows); keys_df is broadcast."""
+    small = F.broadcast(keys_df)
+    return df.join(small, keys, "left_semi"), df.join(small, keys, "left_anti")
