@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None,
@@ -25,19 +26,29 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
-                   partition_by: list[str] | None = None) -> str:
+                   partition_by: list[str] | None = None, schema: StructType | None = None) -> str:
     """Drop and re-create an external Parquet table over ``path``; files are not touched.
 
-    The schema is read from the folder; the partitions of a partitioned
-    folder are registered too.
+    Without ``schema`` the columns are read from the files. A partitioned
+    folder is declared with its columns (``schema``, or the files' schema)
+    so partition values keep their declared types, and its partitions are
+    registered.
     """
     ensure_database(spark, database)
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if not partition_by and schema is None:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        return f"{database}.{table}"
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    data = [f for f in schema.fields if f.name not in (partition_by or [])]
+    parts = [schema[p] for p in (partition_by or [])]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
     part_clause = ""
     if partition_by:
         part_clause = " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
-    spark.sql(f"CREATE TABLE {name} USING parquet{part_clause} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part_clause} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return f"{database}.{table}"
@@ -47,4 +58,4 @@ def save_as_table(df: DataFrame, spark: SparkSession, database: str, table: str,
                   partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """Write ``df`` to ``path`` and register it as ``database.table``."""
     write_parquet(df, path, mode=mode, partition_by=partition_by)
-    return register_table(spark, database, table, path, partition_by)
+    return register_table(spark, database, table, path, partition_by, df.schema)
