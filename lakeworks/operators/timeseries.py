@@ -86,7 +86,7 @@ def _split_neighbours(df: DataFrame, key: str, order: list[Column], values: dict
 def neighbours(df: DataFrame, key: str, order: list[Column | str], values: dict[str, tuple[str | None, str | None]],
                parts: int | None = None, fraction: float = DEFAULT_FRACTION,
                min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Add previous and next values of the same ``key`` in ``order``.
+    """Add previous and next values of the same ``key`` in ascending ``order``.
 
     ``values`` maps a source column to the (previous, next) output names;
     either name may be None. Rows of hot keys are split into
