@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.functions.sketches import distinct_estimate
+
 from lakeworks.functions.time import from_micros, weekday_label
 from lakeworks.operators.dedup import distinct_rows, one_per_key
 from lakeworks.operators.joins import skew_safe_left_join
@@ -73,7 +75,7 @@ def revenue_by_day_source(events: DataFrame) -> DataFrame:
 
 def daily_active_users(events: DataFrame, rsd: float = 0.05, exact: bool = False) -> DataFrame:
     """Distinct users per UTC day, as an estimate (or exactly, for checking)."""
-    users = F.count_distinct("user_id") if exact else F.approx_count_distinct("user_id", rsd)
+    users = F.count_distinct("user_id") if exact else distinct_estimate("user_id", rsd)
     return (
         events.select(event_day(events).alias("day"), "user_id")
         .groupBy("day").agg(users.alias("active_users"))
@@ -92,8 +94,8 @@ def weekday_active_users(events: DataFrame, rsd: float = 0.05, exact: bool = Fal
 def distinct_users_estimate(events: DataFrame) -> DataFrame:
     """Distinct users of the whole table at 5% and at 1% relative error."""
     return events.agg(
-        F.approx_count_distinct("user_id", 0.05).alias("users_default"),
-        F.approx_count_distinct("user_id", 0.01).alias("users_precise"),
+        distinct_estimate("user_id", 0.05).alias("users_default"),
+        distinct_estimate("user_id", 0.01).alias("users_precise"),
     )
 
 
