@@ -123,18 +123,23 @@ ORDER_COLUMNS = [
 ]
 
 
-def order_facts(unified: DataFrame) -> DataFrame:
-    """One typed row per order; each field takes its largest non-null text among the order's rows."""
+def order_facts(unified: DataFrame, lineage: bool = False) -> DataFrame:
+    """One typed row per order; each field takes its largest non-null text among the order's rows.
+
+    With ``lineage`` the largest source file name is kept as ``ingest_file_name``.
+    """
     text_cols = ["customer_id", "sales_rep_id", "shipping_address_attention", "shipping_address_address",
                  "shipping_address_city", "shipping_address_state"]
+    extra = [F.max("ingest_file_name").alias("ingest_file_name")] if lineage else []
     agg = unified.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max("submitted_at").alias("_sub"), *[F.max(c).alias(c) for c in text_cols],
-        F.max("shipping_address_zip").alias("_zip"),
+        F.max("shipping_address_zip").alias("_zip"), *extra,
     )
     ts = F.timestamp_seconds(F.col("_sub").try_cast("bigint"))
     return agg.select(
         ts.alias("submitted_at"), F.date_format(ts, "yyyy-MM").alias("submitted_yyyy_mm"),
         "order_id", *text_cols, F.col("_zip").try_cast("int").alias("shipping_address_zip"),
+        *(["ingest_file_name"] if lineage else []),
     )
 
 
