@@ -59,26 +59,27 @@ def split_tabbed(lines: DataFrame, names: list[str], line_col: str = "line",
     ])
 
 
-# A comma that is followed by an even number of double quotes up to the end
-# of the line lies outside quotes.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def _unquote(c: Column) -> Column:
-    inner = F.regexp_extract(c, r'^"(.*)"$', 1)
-    return F.when(c.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+def _field_count(line: Column, sep: str) -> Column:
+    """Number of fields: separators outside double-quoted spans, plus one."""
+    bare = F.regexp_replace(line, r'"[^"]*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
 
 
 def split_quoted_csv(lines: DataFrame, names: list[str], line_col: str = "line",
-                     keep: list[str] | None = None) -> DataFrame:
-    """Split each line on commas outside double quotes and remove the quotes.
+                     keep: list[str] | None = None, sep: str = ",") -> DataFrame:
+    """Split each line on separators outside double quotes and remove the quotes.
 
-    Empty fields stay empty strings (unlike a CSV reader's default), so
-    hygiene checks can still count them; missing trailing fields are null.
+    Spark's CSV parser does the split in one linear pass. It reads an
+    unquoted empty field as null; such fields are given back as empty
+    strings (so hygiene checks can count them), while fields past the end
+    of a short line stay null.
     """
-    parts = F.split(F.col(line_col), _COMMA_OUTSIDE_QUOTES, -1)
+    line = F.col(line_col)
+    schema = ", ".join(f"`{n}` string" for n in names)
+    parsed = F.from_csv(line, schema, {"sep": sep, "quote": '"', "escape": '"', "nullValue": "\u0000"})
+    n = _field_count(line, sep)
     return lines.select(*[F.col(k) for k in (keep or [])], *[
-        _unquote(F.try_element_at(parts, F.lit(i + 1))).alias(n) for i, n in enumerate(names)
+        F.when(F.lit(i + 1) <= n, F.coalesce(parsed[c], F.lit(""))).alias(c) for i, c in enumerate(names)
     ])
 
 
