@@ -49,7 +49,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
     if partition_by:
         part_clause = " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part_clause} LOCATION '{path}'")
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(table, database))
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"`{database}`.`{table}`"))
     if partition_by and partitioned:
         # A folder written by a streaming file sink is listed through its
         # commit log, which knows the partitions; others are discovered here.
