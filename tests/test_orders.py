@@ -98,7 +98,9 @@ def test_extract_rep_dimension(spark, sf_dir, unified):
             groups.setdefault(u[3], []).append(u)
     want = []
     for rep, rows in groups.items():
-        col = lambda n: [r[ORDER_FIELDS.index(n)] for r in rows]
+        def col(n, rows=rows):
+            return [r[ORDER_FIELDS.index(n)] for r in rows]
+
         ssn = _max([s.replace("-", "") if s else None for s in col("sales_rep_ssn")])
         want.append((rep, _int(ssn, -2**63, 2**63 - 1), _max(col("sales_rep_first_name")), _max(col("sales_rep_last_name")),
                      _max(col("sales_rep_address")), _max(col("sales_rep_city")), _max(col("sales_rep_state")),
@@ -114,7 +116,9 @@ def test_extract_order_facts(spark, sf_dir, unified):
             groups.setdefault(u[1], []).append(u)
     want = []
     for oid, rows in groups.items():
-        col = lambda n: [r[ORDER_FIELDS.index(n)] for r in rows]
+        def col(n, rows=rows):
+            return [r[ORDER_FIELDS.index(n)] for r in rows]
+
         sub = _int(_max(col("submitted_at")), -2**63, 2**63 - 1)
         ts = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=sub) if sub is not None else None
         want.append((ts, ts.strftime("%Y-%m") if ts else None, oid, _max(col("customer_id")), _max(col("sales_rep_id")),
@@ -146,7 +150,9 @@ def test_load_product_catalog(spark, sf_dir, duck):
         usd = p.find("price/usd")
         if usd is None or usd.text is None:
             continue
-        t = lambda n: p.find(n).text if p.find(n) is not None else None
+        def t(n, p=p):
+            return p.find(n).text if p.find(n) is not None else None
+
         a = p.attrib
         want.append((a.get("product_id"), t("color"), t("model_name"), t("model_number"), float(a["base_price"]),
                      float(a["color_adj"]), float(a["size_adj"]), float(usd.text), t("size")))
