@@ -290,3 +290,53 @@ def email_first_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
 EMAIL_FIRST_LETTER_SQL = """
 SELECT order_id, email, substring(email, 1, 1) AS first_letter FROM shop_purchases WHERE email IS NOT NULL
 """
+
+
+def flatten_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leaf of the nested events as a column; item fields become parallel lists."""
+    from lakeworks.operators.reshape import flatten
+
+    return flatten(_events(spark, tables_dir))
+
+
+FLATTEN_SHOP_EVENTS_SQL = """
+SELECT device, ecommerce.purchase_revenue_in_usd AS purchase_revenue_in_usd,
+       ecommerce.total_item_quantity AS total_item_quantity, ecommerce.unique_items AS unique_items,
+       event_name, event_previous_timestamp, event_timestamp, geo.city AS city, geo.state AS state,
+       list_transform(items, lambda x: x.coupon) AS coupon, list_transform(items, lambda x: x.item_id) AS item_id,
+       list_transform(items, lambda x: x.item_name) AS item_name,
+       list_transform(items, lambda x: x.item_revenue_in_usd) AS item_revenue_in_usd,
+       list_transform(items, lambda x: x.price_in_usd) AS price_in_usd,
+       list_transform(items, lambda x: x.quantity) AS quantity,
+       traffic_source, user_first_touch_timestamp, user_id
+FROM shop_events
+"""
+
+# Sort keys of the event export, with their null placement.
+EVENT_SORT = [("device", "asc_nulls_last"), ("user_first_touch_timestamp", "desc_nulls_last"),
+              ("event_timestamp", "desc_nulls_last"), ("user_id", "asc_nulls_first")]
+
+
+def sort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events globally sorted on four keys and written so that file-name order follows the sort.
+
+    The sort range-partitions the rows; each task writes one file whose
+    part number is its range, so reading the files by name gives the
+    order. The returned DataFrame reads the files back in that order.
+    """
+    from pyspark.sql import functions as F
+
+    from lakeworks.session import run_folder
+    from lakeworks.sources.sinks import write_parquet
+
+    order = [getattr(F.col(c), how)() for c, how in EVENT_SORT]
+    cols = ["device", "user_first_touch_timestamp", "event_timestamp", "user_id", "event_name"]
+    path = f"{run_folder(spark, 'sort_events')}/events_sorted"
+    write_parquet(_events(spark, tables_dir).select(*cols).orderBy(*order), path, mode="overwrite")
+    return spark.read.parquet(path).orderBy(*order)
+
+
+SORT_EVENTS_SQL = """
+SELECT device, user_first_touch_timestamp, event_timestamp, user_id, event_name FROM shop_events
+ORDER BY device ASC NULLS LAST, user_first_touch_timestamp DESC NULLS LAST, event_timestamp DESC, user_id ASC
+"""

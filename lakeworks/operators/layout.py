@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.operators.skew import broadcast_if_small
+
 
 def balanced(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
     """Exactly ``n`` partitions: a round-robin shuffle balances rows; without a
@@ -33,7 +35,7 @@ def compacted(df: DataFrame, partition_col: str, max_rows: int = 1_000_000,
     """Rows arranged so that a partitioned write gives one file per partition value,
     or ``ceil(rows / max_rows)`` similar files for a larger value.
 
-    Per-value row counts (one small aggregate, broadcast) decide how many
+    Per-value row counts (one small aggregate, broadcast when its size allows) decide how many
     tasks a value is spread over; rows are spread by a hash of ``spread``
     columns (default: all columns). Write with ``maxRecordsPerFile = max_rows``
     so that no file exceeds it even when a hash bucket runs over.
@@ -42,7 +44,7 @@ def compacted(df: DataFrame, partition_col: str, max_rows: int = 1_000_000,
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_rows))).cast("int").alias("_nb"))
     cols = spread or [c for c in df.columns if c != partition_col]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_nb"))
-    arranged = df.join(F.broadcast(counts), partition_col, "left").withColumn("_b", bucket)
+    arranged = df.join(broadcast_if_small(counts), partition_col, "left").withColumn("_b", bucket)
     return arranged.repartition(F.col(partition_col), F.col("_b")).drop("_nb", "_b")
 
 

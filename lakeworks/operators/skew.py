@@ -44,3 +44,13 @@ def split_by_keys(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[D
     """(rows whose key is in keys_df, the other rows); keys_df is broadcast."""
     small = F.broadcast(keys_df)
     return df.join(small, keys, "left_semi"), df.join(small, keys, "left_anti")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+
+    The row count is taken once (``df`` is cached for the join that follows),
+    so the broadcast is only requested for a side whose size was checked.
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

@@ -216,7 +216,9 @@ def user_conversion(users: DataFrame, purchases: DataFrame) -> DataFrame:
         purchases.filter(F.col("email").isNotNull()).select("email").distinct()
         .withColumn("_bought", F.lit(True))
     )
-    u = users.select("user_id", "user_first_touch_timestamp", "email")
+    # Users without an email cannot appear in the result; dropping them
+    # before the join keeps their null keys from meeting in one task.
+    u = users.filter(F.col("email").isNotNull()).select("user_id", "user_first_touch_timestamp", "email")
     return (
         u.join(buyers, "email", "full")
         .filter(F.col("email").isNotNull())

@@ -82,7 +82,7 @@ class HeartStreams:
         def merge(batch: DataFrame, batch_id: int) -> None:
             touched = batch.select("device_id").distinct()
             fresh = plan.repair(
-                self.read_silver().select(*plan.SILVER_COLUMNS).join(F.broadcast(touched), "device_id", "left_semi"))
+                self.read_silver().select(*plan.SILVER_COLUMNS).join(touched, "device_id", "left_semi"))
             if self.repaired.exists():
                 kept = self.repaired.read().join(touched, "device_id", "left_anti")
                 repaired = kept.select(*plan.SILVER_COLUMNS).unionByName(fresh)
