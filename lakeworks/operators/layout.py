@@ -57,12 +57,20 @@ def _interleave(a: Column, b: Column, bits: int) -> Column:
     return z
 
 
-def _bucket(value: Column, bounds: Column) -> Column:
-    return F.size(F.filter(bounds, lambda x: x < value))
+def _bucket(value: Column, bounds: list) -> Column:
+    """Number of ``bounds`` (sorted, literal) below ``value``, as a balanced
+    decision tree of literal comparisons: log2(len) comparisons per row,
+    fully code-generated."""
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value > F.lit(bounds[mid]), node(mid + 1, hi)).otherwise(node(lo, mid))
+    return F.when(value.isNull(), F.lit(0)).otherwise(node(0, len(bounds))) if bounds else F.lit(0)
 
 
 def zorder(df: DataFrame, first: str, second: str, files: int, bits: int = 8,
-           sample_rows: int = 100_000) -> DataFrame:
+           sample_rows: int = 20_000) -> DataFrame:
     """Rows ordered along a Z-curve of two columns, range-partitioned into ``files`` parts.
 
     Each column is mapped to ``2**bits`` buckets at approximate quantiles
@@ -74,18 +82,19 @@ def zorder(df: DataFrame, first: str, second: str, files: int, bits: int = 8,
     n = 1 << bits
     total = df.count()
     frac = min(1.0, sample_rows / max(total, 1))
-    sample = df.select(first, second).sample(False, frac, seed=17)
+    sample = df.select(first, second).sample(False, frac, seed=17).cache()
     bounds = {}
     for c in (first, second):
         # Rank the bounded sample in one task and keep n-1 cut points.
         ranked = sample.select(c).filter(F.col(c).isNotNull()).withColumn(
             "_r", F.percent_rank().over(Window.orderBy(c)))
         cuts = ranked.groupBy(F.floor(F.col("_r") * n).alias("_k")).agg(F.min(c).alias("_v"))
-        vals = [r[0] for r in cuts.orderBy("_k").select("_v").collect()][1:]
-        bounds[c] = F.array(*[F.lit(v) for v in vals]) if vals else F.array().cast(f"array<{df.schema[c].dataType.simpleString()}>")
-    z = _interleave(_bucket(F.col(first), bounds[first]), _bucket(F.col(second), bounds[second]), bits)
+        bounds[c] = [r[0] for r in cuts.orderBy("_k").select("_v").collect()][1:]
+    # Buckets are computed once as columns; the interleaving reads each bit of them.
+    with_buckets = df.withColumn("_ba", _bucket(F.col(first), bounds[first])).withColumn(
+        "_bb", _bucket(F.col(second), bounds[second]))
     return (
-        df.withColumn("_z", z)
+        with_buckets.withColumn("_z", _interleave(F.col("_ba"), F.col("_bb"), bits)).drop("_ba", "_bb")
         .repartitionByRange(files, "_z", first, second)
         .sortWithinPartitions("_z", first, second)
         .drop("_z")
