@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from lakeworks.sources.landed import (clean_fields, cut_fixed_width, parse_json_lines,
                                       split_quoted_csv, split_tabbed)
@@ -176,7 +175,8 @@ ORDER_JSON_SCHEMA = StructType([
     StructField("products", ArrayType(StructType([
         StructField("productId", StringType()),
         StructField("quantity", LongType()),
-        StructField("soldPrice", DoubleType()),
+        # Read as written, so the two-place rounding is half-up on the digits.
+        StructField("soldPrice", StringType()),
     ]))),
     StructField("salesRepId", StringType()),
     StructField("shippingAddress", StructType([

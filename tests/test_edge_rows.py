@@ -121,3 +121,16 @@ def test_stream_order_attention_empty_is_null(spark):
     assert row.shipping_address_attention is None and row.shipping_address_zip == 501
     assert orders.conform_stream_line_items(parsed).count() == 0
     assert orders.with_text_zip(orders.conform_stream_orders(parsed)).collect()[0].shipping_address_zip == "00501"
+
+
+def test_first_letter_forms_agree(spark):
+    from lakeworks.functions.udfs import first_char_udf, first_char_vectorized, register_first_char
+
+    # Made-up emails: leading space, upper case, non-ASCII first letter, empty, null.
+    df = spark.createDataFrame([(" a@x",), ("Bob@x",), ("élan@x",), ("",), (None,)], "email string")
+    name = register_first_char(spark, "first_letter_test")
+    got = df.select(first_char_udf("email").alias("r"), first_char_vectorized("email").alias("v"),
+                    F.expr(f"{name}(email)").alias("s"), F.substring("email", 1, 1).alias("b")).collect()
+    for r in got:
+        assert r.r == r.v == r.s == r.b
+    assert [r.r for r in got] == [" ", "B", "é", "", None]
