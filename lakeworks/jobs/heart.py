@@ -187,7 +187,7 @@ def heart_stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     io.run_to_end(s.start_bronze(io.read_table_stream(spark, tables_dir, "heart_lines")))
     io.run_to_end(s.start_silver())
     io.run_to_end(s.start_gold())
-    return s.gold.read().select("device_id", "mean_heartrate", "std_heartrate", "max_heartrate")
+    return s.read_gold()
 
 
 def heart_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def register_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "steps_silver": (steps.silver.path, ["p_eventdate"]),
         "heart_bronze": (heart.bronze.path, ["p_ingestdate"]),
         "heart_silver": (heart.silver_path, ["p_eventdate"]),
-        "heart_gold": (heart.gold.path, []),
+        "heart_gold": (heart.gold_path, ["device_bucket"]),
         "game_bronze": (game.bronze_path, ["eventDate"]),
         "game_silver": (game.silver_path, ["eventDate"]),
         "game_gold": (game.gold.path, []),

@@ -7,10 +7,10 @@ Stage by stage:
   appended, so re-delivered lines and replayed batches add nothing;
 * silver: bronze files are streamed, parsed and appended with the
   exactly-once file sink, partitioned by event date;
-* gold: each silver micro-batch names the devices it touched; their
-  readings are repaired from the whole silver table (a new reading changes
-  its neighbours' repair), the repaired table and the per-device statistics
-  are merged for just those devices, and both tables are rewritten.
+* gold: each silver micro-batch names the device buckets it touched; for
+  those buckets readings are repaired again from silver (a new reading
+  changes its neighbours' repair) and the repaired table and per-device
+  statistics are overwritten bucket by bucket.
 
 Each stage is a named query with its own checkpoint, so any stage can be
 stopped and restarted without losing or doubling rows.
@@ -37,8 +37,8 @@ class HeartStreams:
         self.root = root.rstrip("/")
         self.bronze = FolderTable(spark, DATABASE, "heart_bronze", self.root, ["p_ingestdate"])
         self.silver_path = f"{self.root}/heart_silver"
-        self.repaired = FolderTable(spark, DATABASE, "heart_silver_repaired", self.root, ["p_eventdate"])
-        self.gold = FolderTable(spark, DATABASE, "heart_gold", self.root)
+        self.repaired_path = f"{self.root}/heart_silver_repaired"
+        self.gold_path = f"{self.root}/heart_gold"
 
     def _ck(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
@@ -57,9 +57,10 @@ class HeartStreams:
                                      prepare=first_per_value)
 
     def start_silver(self, schema: StructType = plan.HEART_PAYLOAD_V1, name: str = "heart_bronze_to_silver",
-                     allow_new_columns: bool = False):
+                     allow_new_columns: bool = False, max_files_per_trigger: int | None = None):
         """Parse bronze into silver; a wider payload schema needs ``allow_new_columns``."""
-        bronze = io.read_folder_stream(self.spark, self.bronze.path, self.bronze.schema, "parquet")
+        bronze = io.read_folder_stream(self.spark, self.bronze.path, self.bronze.schema, "parquet",
+                                       max_files_per_trigger)
         parsed = plan.bronze_to_silver(bronze, schema)
         existing = self.silver_schema()
         if existing is not None:
@@ -75,29 +76,56 @@ class HeartStreams:
     def read_silver(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.silver_path)
 
-    def start_gold(self, name: str = "heart_silver_to_gold"):
+    def start_gold(self, name: str = "heart_silver_to_gold", max_files_per_trigger: int | None = None):
+        """Keep the repaired silver and gold tables current, one device bucket at a time.
+
+        Both tables are partitioned by a hash bucket of the device. A
+        micro-batch names the buckets of the devices it brought; for those
+        buckets only, readings are repaired again from the whole silver table
+        (a new reading changes its neighbours' repair), statistics are
+        recomputed, and the buckets are overwritten in place (dynamic
+        partition overwrite). The result depends only on silver, so a
+        replayed batch rewrites the same rows.
+        """
         silver_stream = io.read_folder_stream(
-            self.spark, self.silver_path, self.read_silver().schema, "parquet")
+            self.spark, self.silver_path, self.read_silver().schema, "parquet", max_files_per_trigger)
+        spark = self.spark
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            touched = batch.select("device_id").distinct()
-            fresh = plan.repair(
-                self.read_silver().select(*plan.SILVER_COLUMNS).join(touched, "device_id", "left_semi"))
-            if self.repaired.exists():
-                kept = self.repaired.read().join(touched, "device_id", "left_anti")
-                repaired = kept.select(*plan.SILVER_COLUMNS).unionByName(fresh)
-            else:
-                repaired = fresh
-            self.repaired.replace(repaired)
-            stats = plan.device_stats(self.repaired.read().join(touched, "device_id", "left_semi"))
-            if self.gold.exists():
-                stats = self.gold.read().join(touched, "device_id", "left_anti").unionByName(stats)
-            self.gold.replace(stats)
+            touched = batch.select(device_bucket("device_id").alias("device_bucket")).distinct()
+            silver = (self.read_silver().select(*plan.SILVER_COLUMNS)
+                      .withColumn("device_bucket", device_bucket("device_id"))
+                      .join(touched, "device_bucket", "left_semi"))
+            _overwrite_buckets(spark, plan.repair(silver), self.repaired_path)
+            repaired = spark.read.parquet(self.repaired_path).join(touched, "device_bucket", "left_semi")
+            stats = plan.device_stats(repaired).withColumn("device_bucket", device_bucket("device_id"))
+            _overwrite_buckets(spark, stats, self.gold_path)
 
         w = (silver_stream.writeStream.queryName(name).option("checkpointLocation", self._ck(name))
              .foreachBatch(merge).trigger(availableNow=True))
         return w.start()
 
+    def read_repaired(self) -> DataFrame:
+        return self.spark.read.parquet(self.repaired_path).select(*plan.SILVER_COLUMNS)
+
+    def read_gold(self) -> DataFrame:
+        return self.spark.read.parquet(self.gold_path).select(
+            "device_id", "mean_heartrate", "std_heartrate", "max_heartrate")
+
+
+# Devices are spread over this many buckets in the repaired and gold tables.
+DEVICE_BUCKETS = 64
+
+
+def device_bucket(col: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(DEVICE_BUCKETS)).cast("int")
+
+
+def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace just the device buckets present in ``df`` under ``path``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("device_bucket").parquet(path))
+
 
 def enforce_columns(incoming: StructType, table: StructType, allow_new_columns: bool) -> None:
     """Refuse an append whose columns the table lacks unless evolution is allowed;

@@ -69,3 +69,48 @@ def test_unknown_column_refused(spark, sf_dir):
     with pytest.raises(ValueError):
         enforce_columns(plan.HEART_PAYLOAD_V2, plan.HEART_PAYLOAD_V1, allow_new_columns=False)
     enforce_columns(plan.HEART_PAYLOAD_V2, plan.HEART_PAYLOAD_V1, allow_new_columns=True)
+
+
+def test_medallion_over_batches_and_restart(spark, duck, sf_dir, tmp_path):
+    """Lines staged as four files; two land, all stages run, two more land, all stages restart."""
+    import os
+    import time
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lakeworks.streaming import io
+    from lakeworks.streaming.heart import HeartStreams
+
+    lines = spark.read.parquet(f"{sf_dir}/heart_lines.parquet").withColumn(
+        "_pos", F.monotonically_increasing_id())
+    quarter = F.ntile(4).over(Window.orderBy("_pos"))
+    staged = lines.withColumn("_q", quarter).cache()
+    land = str(tmp_path / "land")
+    schema = "source_file string, value string"
+
+    def land_part(q):
+        staged.filter(F.col("_q") == q).orderBy("_pos").select("source_file", "value").coalesce(1).write.mode(
+            "append").parquet(land)
+        time.sleep(1.1)
+
+    s = HeartStreams(spark, str(tmp_path / "lake"))
+
+    def run_all():
+        raw = io.read_folder_stream(spark, land, spark.read.schema(schema).parquet(land).schema,
+                                    max_files_per_trigger=1)
+        io.run_to_end(s.start_bronze(raw))
+        io.run_to_end(s.start_silver(max_files_per_trigger=1))
+        io.run_to_end(s.start_gold(max_files_per_trigger=40))
+
+    land_part(1)
+    land_part(2)
+    run_all()
+    land_part(3)
+    land_part(4)
+    run_all()
+    assert len(os.listdir(land)) >= 4
+    assert_same_rows(s.read_gold(), duck, jobs.HEART_DEVICE_STATS_SQL)
+    assert_same_rows(s.read_repaired(), duck, jobs.HEART_REPAIRED_SQL)
+    bronze = s.bronze.read()
+    assert bronze.count() == bronze.select("value").distinct().count()
