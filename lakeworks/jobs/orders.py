@@ -109,9 +109,17 @@ def load_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _save(spark, plan.product_catalog(xml), "load_product_catalog", "products")
 
 
-def _star(spark, tables_dir):
+def _written_unified(spark, tables_dir, job):
+    """The unified batch rows written once to the run folder and read back, so the
+    several extracts built from them parse the landed lines only once."""
+    path = f"{run_folder(spark, job)}/orders_raw"
+    write_parquet(_unified(spark, tables_dir), path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
+def _star(spark, tables_dir, job="order_star"):
     lines = _lines(spark, tables_dir)
-    unified = plan.unify_all(lines)
+    unified = _written_unified(spark, tables_dir, job)
     streamed = plan.stream_order_lines(lines)
     facts = plan.order_facts(unified)
     orders = plan.orders_table(facts, plan.conform_stream_orders(streamed))
@@ -129,11 +137,11 @@ def orders_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rep_by_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.top_rep_by_profit(*_star(spark, tables_dir))
+    return plan.top_rep_by_profit(*_star(spark, tables_dir, "top_rep_by_profit"))
 
 
 def sale_price_stats(spark: SparkSession, tables_dir: str, color: str = "red", state: str = "CA") -> DataFrame:
-    return plan.sale_price_stats(*_star(spark, tables_dir), color=color, state=state)
+    return plan.sale_price_stats(*_star(spark, tables_dir, "sale_price_stats"), color=color, state=state)
 
 
 def convert_orders_to_parquet(spark: SparkSession, tables_dir: str, low: str = "2023-03-31",

@@ -62,3 +62,16 @@ def save_as_table(df: DataFrame, spark: SparkSession, database: str, table: str,
     """Write ``df`` to ``path`` and register it as ``database.table``."""
     write_parquet(df, path, mode=mode, partition_by=partition_by)
     return register_table(spark, database, table, path, partition_by, df.schema)
+
+
+def cached_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Name ``df`` as a temporary view and cache it, replacing (and uncaching) an earlier view of that name.
+
+    For a result that several later queries of one session share. Across
+    sessions, or for data larger than executor memory, write a table instead.
+    """
+    if spark.catalog.tableExists(name):
+        spark.catalog.uncacheTable(name)
+    df.createOrReplaceTempView(name)
+    spark.catalog.cacheTable(name)
+    return spark.table(name)

@@ -134,3 +134,12 @@ def test_first_letter_forms_agree(spark):
     for r in got:
         assert r.r == r.v == r.s == r.b
     assert [r.r for r in got] == [" ", "B", "é", "", None]
+
+
+def test_cached_view_replaces_earlier(spark):
+    from lakeworks.sources.sinks import cached_view
+
+    first = cached_view(spark, spark.range(3), "shared_extract")
+    assert first.count() == 3 and spark.catalog.isCached("shared_extract")
+    second = cached_view(spark, spark.range(5), "shared_extract")
+    assert second.count() == 5 and spark.catalog.isCached("shared_extract")
