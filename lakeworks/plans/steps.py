@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from lakeworks.operators.merge import delete_matched
 from lakeworks.sources.store import FolderTable
 
 # The step payload as it lands: one JSON object per line.
@@ -149,12 +150,11 @@ class StepPipeline:
         erased = self.spark.read.parquet(log)
         keys = erased.select(F.lower("user_id").alias("_k")).unionByName(
             erased.select(F.col("device_id").cast("string").alias("_k"))).distinct()
-        bronze = parse_payload(self.bronze.read())
-        self.bronze.replace(
-            bronze.join(keys, F.lower(F.col("_p.device_id")) == F.col("_k"), "left_anti").select(*BRONZE_COLUMNS))
+        bronze = parse_payload(self.bronze.read()).withColumn("_k", F.lower(F.col("_p.device_id")))
+        self.bronze.replace(delete_matched(bronze, keys, ["_k"]).select(*BRONZE_COLUMNS))
         devices = erased.select(F.col("device_id").cast("int").alias("device_id"))
-        self.silver.replace(self.silver.read().join(devices, "device_id", "left_anti").select(*SILVER_COLUMNS))
-        wearers.replace(wearers.read().join(erased.select("user_id"), "user_id", "left_anti"))
+        self.silver.replace(delete_matched(self.silver.read(), devices, ["device_id"]).select(*SILVER_COLUMNS))
+        wearers.replace(delete_matched(wearers.read(), erased, ["user_id"]))
         for t in (self.bronze, self.silver, wearers):
             t.purge_superseded()
         return erased

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeworks.operators.schema import check_append
 from lakeworks.plans import heart as plan
 from lakeworks.sources.store import FolderTable
 from lakeworks.streaming import io
@@ -128,15 +129,8 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str) -> None:
 
 
 def enforce_columns(incoming: StructType, table: StructType, allow_new_columns: bool) -> None:
-    """Refuse an append whose columns the table lacks unless evolution is allowed;
-    a column the table has must keep its type."""
-    have = {f.name: f.dataType for f in table.fields}
-    unknown = [f.name for f in incoming.fields if f.name not in have]
-    if unknown and not allow_new_columns:
-        raise ValueError(f"append refused: columns {unknown} are not in the table schema")
-    changed = [f.name for f in incoming.fields if f.name in have and have[f.name] != f.dataType]
-    if changed:
-        raise ValueError(f"append refused: columns {changed} change type")
+    """Refuse an append whose columns the table lacks unless evolution is allowed."""
+    check_append(incoming, table, allow_new_columns)
 
 
 def running_count(stream: DataFrame) -> DataFrame:
