@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.skew import DEFAULT_FRACTION, DEFAULT_MIN_ROWS, hot_keys, split_by_keys
+from lakeworks.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys, is_hot, split_by_keys
 
 
-def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str,
-                        fraction: float = DEFAULT_FRACTION,
-                        min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS,
+                        max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """Left join of a fact table to a dimension that is unique on ``key``.
 
-    Rows of hot keys join against just the dimension rows of those keys,
-    broadcast to every task, so the hot rows stay spread over the fact
-    table's own partitions. The other rows take the ordinary shuffle join.
-    Each fact row appears once, as in a plain left join.
+    Rows of hot keys join against just the dimension rows of those keys
+    (at most ``max_keys`` rows, broadcast to every task), so the hot rows
+    stay spread over the fact table's own partitions. The other rows take
+    the ordinary shuffle join. Each fact row appears once, as in a plain
+    left join. Without hot keys this is the plain join.
     """
-    hot = hot_keys(big, [key], fraction, min_rows).cache()
-    big_hot, big_cold = split_by_keys(big, hot, [key])
-    dim_hot = dim.join(F.broadcast(hot), key, "left_semi")
-    return big_hot.join(F.broadcast(dim_hot), key, "left").unionByName(
-        big_cold.join(dim, key, "left")
-    )
+    hot = hot_keys(big, key, min_rows, max_keys)
+    if not hot:
+        return big.join(dim, key, "left")
+    big_hot, big_cold = split_by_keys(big, key, hot)
+    dim_hot = dim.filter(is_hot(key, hot))
+    return big_hot.join(F.broadcast(dim_hot), key, "left").unionByName(big_cold.join(dim, key, "left"))

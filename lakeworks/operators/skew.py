@@ -3,47 +3,42 @@
 One key (a bot user, a chatty device) may hold a large share of all rows.
 A hash shuffle on that key sends all of them to one task. The helpers here
 find such keys with one partially aggregated pass and route their rows
-through a path that splits them; the number of hot keys is bounded by
-construction (at most ``1 / fraction``), so broadcasting them is safe.
+through a path that splits them. At most ``max_keys`` keys are returned
+(the most frequent), so they can be inlined into the plan as a literal set;
+rows of any other key take the ordinary path and stay exact.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot when a key holds at least this share of the rows ...
-DEFAULT_FRACTION = 0.001
-# ... and at least this many rows.
-DEFAULT_MIN_ROWS = 1000
+# A key is hot when it holds at least this many rows (more than one task should sort or join) ...
+DEFAULT_MIN_ROWS = 1_000_000
+# ... and at most this many of the most frequent such keys are split.
+DEFAULT_MAX_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, keys: list[str], fraction: float = DEFAULT_FRACTION,
-             min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``max(min_rows, fraction * rows)`` rows.
+def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS,
+             max_keys: int = DEFAULT_MAX_KEYS) -> list:
+    """Values of ``key`` with at least ``min_rows`` rows, most frequent first, at most ``max_keys``.
 
-    At most ``1 / fraction`` keys qualify, so the result may be broadcast.
-    Null keys are never hot here: callers treat them on the ordinary path.
+    One aggregation (combined map-side) and a bounded top-k; null keys are
+    never hot here, callers keep them on the ordinary path.
     """
-    total = df.count()
-    threshold = max(int(min_rows), int(math.ceil(total * fraction)))
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return (
-        df.select(*keys).filter(cond)
-        .groupBy(*keys).count()
-        .filter(F.col("count") >= threshold)
-        .select(*keys)
-    )
-
-
-def split_by_keys(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key is in keys_df, the other rows); keys_df is broadcast."""
-    small = F.broadcast(keys_df)
-    return df.join(small, keys, "left_semi"), df.join(small, keys, "left_anti")
+    counts = (df.select(key).filter(F.col(key).isNotNull()).groupBy(key).count()
+              .filter(F.col("count") >= min_rows))
+    return [r[0] for r in counts.orderBy(F.col("count").desc()).limit(max_keys).collect()]
+
+
+def is_hot(key: str, values: list) -> Column:
+    return F.col(key).isin(values) if values else F.lit(False)
+
+
+def split_by_keys(df: DataFrame, key: str, values: list) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is one of ``values``, the other rows, nulls included)."""
+    hot = is_hot(key, values)
+    return df.filter(hot), df.filter(~F.coalesce(hot, F.lit(False)))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

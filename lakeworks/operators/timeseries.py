@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.skew import DEFAULT_FRACTION, DEFAULT_MIN_ROWS, hot_keys, split_by_keys
+from lakeworks.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys, split_by_keys
 
 
 def _order_cols(order: list[Column | str]) -> list[Column]:
@@ -84,24 +84,25 @@ def _split_neighbours(df: DataFrame, key: str, order: list[Column], values: dict
 
 
 def neighbours(df: DataFrame, key: str, order: list[Column | str], values: dict[str, tuple[str | None, str | None]],
-               parts: int | None = None, fraction: float = DEFAULT_FRACTION,
-               min_rows: int = DEFAULT_MIN_ROWS, hot: DataFrame | None = None) -> DataFrame:
+               parts: int | None = None, min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = DEFAULT_MAX_KEYS,
+               hot: list | None = None) -> DataFrame:
     """Add previous and next values of the same ``key`` in ascending ``order``.
 
     ``values`` maps a source column to the (previous, next) output names;
-    either name may be None. Rows of hot keys are split into
-    ``parts`` buckets (default: the shuffle width); the rest use one window.
-    Rows tied on every order column get their neighbours in any order.
-    ``hot`` may pass hot keys found upstream (for example on the raw rows
-    before an expensive de-duplication), which saves recomputing the input.
+    either name may be None. Rows of hot keys (see ``operators.skew``) are
+    split into ``parts`` buckets (default: the shuffle width); the rest use
+    one window. Rows tied on every order column get their neighbours in any
+    order. ``hot`` may pass hot keys found upstream (for example on the raw
+    rows before an expensive de-duplication), which saves a pass.
     """
     order_c = _order_cols(order)
     if parts is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if hot is None:
-        hot = hot_keys(df, [key], fraction, min_rows)
-    hot = hot.cache()
-    df_hot, df_cold = split_by_keys(df, hot, [key])
+        hot = hot_keys(df, key, min_rows, max_keys)
+    if not hot:
+        return _plain_neighbours(df, key, order_c, values)
+    df_hot, df_cold = split_by_keys(df, key, hot)
     cold = _plain_neighbours(df_cold, key, order_c, values)
     split = _split_neighbours(df_hot, key, order_c, values, parts)
     return cold.unionByName(split.select(*cold.columns))

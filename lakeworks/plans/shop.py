@@ -15,7 +15,7 @@ from lakeworks.functions.sketches import distinct_estimate
 from lakeworks.functions.time import from_micros, weekday_label
 from lakeworks.operators.dedup import distinct_rows, one_per_key
 from lakeworks.operators.joins import skew_safe_left_join
-from lakeworks.operators.skew import DEFAULT_FRACTION, DEFAULT_MIN_ROWS, hot_keys
+from lakeworks.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys
 from lakeworks.operators.timeseries import neighbours
 
 MONEY = "decimal(18,2)"
@@ -152,8 +152,8 @@ def user_event_gaps(events: DataFrame, **skew) -> DataFrame:
     ev = distinct_rows(events).select("user_id", "event_name", "event_timestamp")
     # Hot users are found on the raw rows (one cheap pass over user_id); a
     # user hot after de-duplication is hot before it.
-    hot = hot_keys(events.select("user_id"), ["user_id"], skew.get("fraction", DEFAULT_FRACTION),
-                   skew.get("min_rows", DEFAULT_MIN_ROWS))
+    hot = hot_keys(events, "user_id", skew.get("min_rows", DEFAULT_MIN_ROWS),
+                   skew.get("max_keys", DEFAULT_MAX_KEYS))
     out = neighbours(
         ev, "user_id", ["event_timestamp", "event_name"],
         {"event_timestamp": ("prev_timestamp", "next_timestamp")}, hot=hot, **skew,

@@ -8,10 +8,19 @@ from pyspark.sql.types import StructType
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None,
                   exclude: list[str] | None = None, compression: str = "snappy",
-                  max_records_per_file: int | None = None) -> str:
-    """Write ``df`` (minus ``exclude`` columns) as compressed Parquet, optionally partitioned."""
+                  max_records_per_file: int | None = None, rebalance: bool = True) -> str:
+    """Write ``df`` (minus ``exclude`` columns) as compressed Parquet, optionally partitioned.
+
+    A partitioned write is first rebalanced on the partition columns: the
+    adaptive planner gathers each partition value into few tasks and splits
+    large ones, so the folder gets about one reasonably sized file per
+    value instead of one file per task and value. Pass ``rebalance=False``
+    when ``df`` is already arranged for the write.
+    """
     if exclude:
         df = df.drop(*exclude)
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("compression", compression)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))

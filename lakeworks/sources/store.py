@@ -79,7 +79,8 @@ class FolderTable:
         if self.schema is None:
             self.schema = df.schema
         write_parquet(df.select(*self.schema.fieldNames()), self.path, mode="overwrite",
-                      partition_by=self.partition_by or None, max_records_per_file=max_records_per_file)
+                      partition_by=self.partition_by or None, max_records_per_file=max_records_per_file,
+                      rebalance=max_records_per_file is None)
         self._register()
         if old is not None:
             self._superseded.append(old)

@@ -74,7 +74,7 @@ def test_repair_at_edges_and_runs(spark, split):
     rows = [(1, t(0), -1.0), (1, t(1), 10.0), (1, t(2), -5.0), (1, t(3), -6.0), (1, t(4), 30.0),
             (2, t(0), 50.0), (2, t(1), -2.0), (2, t(2), None), (1, t(5), -7.0)]
     df = spark.createDataFrame(rows, "device_id int, eventtime timestamp, heartrate double")
-    kw = {"min_rows": 1, "fraction": 0.0, "parts": 3} if split else {"min_rows": 10**9}
+    kw = {"min_rows": 1, "parts": 3} if split else {"min_rows": 10**9}
     got = {(r.device_id, r.eventtime.hour): r.heartrate
            for r in repair_negative(df, "device_id", "eventtime", "heartrate", **kw).collect()}
     assert got[(1, 0)] is None            # no previous reading
@@ -89,7 +89,7 @@ def test_neighbours_with_ties_in_hot_key(spark):
     rows = [("u", 1, "a"), ("u", 1, "b"), ("u", 2, "a"), ("u", 3, "a"), ("v", 1, "a")]
     df = spark.createDataFrame(rows, "k string, t long, n string")
     plain = neighbours(df, "k", ["t", "n"], {"t": ("p", "q")}, min_rows=10**9)
-    split = neighbours(df, "k", ["t", "n"], {"t": ("p", "q")}, min_rows=1, fraction=0.0, parts=3)
+    split = neighbours(df, "k", ["t", "n"], {"t": ("p", "q")}, min_rows=1, parts=3)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
 
 

@@ -29,7 +29,7 @@ def test_repair_split_path(spark, sf_dir):
     from lakeworks.plans import heart as plan
 
     silver = jobs.heart_bronze_to_silver(spark, sf_dir)
-    split = plan.repair(silver, min_rows=10, fraction=0.00001, parts=4)
+    split = plan.repair(silver, min_rows=10, parts=4)
     assert rows_of_spark(split) == rows_of_spark(plan.repair(silver, min_rows=10**12))
 
 

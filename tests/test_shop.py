@@ -59,7 +59,7 @@ def test_user_event_gaps_split_path_equals_plain(spark, sf_dir):
     from lakeworks.tables import load
 
     ev = load(spark, sf_dir, "shop_events")
-    split = shop.user_event_gaps(ev, min_rows=50, fraction=0.0001, parts=5)
+    split = shop.user_event_gaps(ev, min_rows=50, parts=5)
     plain = shop.user_event_gaps(ev, min_rows=10**12)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
@@ -69,7 +69,7 @@ def test_events_with_email_hot_path(spark, sf_dir):
     from lakeworks.tables import load
 
     ev, users = load(spark, sf_dir, "shop_events"), load(spark, sf_dir, "shop_users")
-    hot = shop.events_with_email(ev, users, min_rows=10, fraction=0.0001)
+    hot = shop.events_with_email(ev, users, min_rows=10)
     plain = shop.events_with_email(ev, users, min_rows=10**12)
     assert hot.count() == ev.count()
     assert sorted(map(tuple, hot.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
