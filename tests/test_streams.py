@@ -68,3 +68,37 @@ def test_file_stream_restart_adds_nothing_twice(spark, tmp_path):
     second = rows_of_spark(spark.read.parquet(out))
     assert len(first) == 15 and len(second) == 16
     assert set(first) < set(second)
+
+
+def test_late_rows_behind_watermark_are_dropped(spark, tmp_path):
+    """Two landed batches; the second holds a row more than two hours behind the watermark."""
+    import datetime as dt
+    import time
+
+    from lakeworks.streaming import io
+    from lakeworks.streaming.shop import late_hourly_counts
+
+    def micros(h, m=0):
+        return int(dt.datetime(2025, 1, 1, h, m, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+    schema = "user_id string, event_timestamp long"
+    land = str(tmp_path / "land")
+    # Made-up events.
+    first = [("u1", micros(9, 10)), ("u2", micros(9, 50)), ("u3", micros(12, 30))]
+    second = [("u4", micros(7, 5)), ("u5", micros(11, 15)), ("u6", micros(15, 0))]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(land)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        src = io.read_folder_stream(spark, land, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+        io.run_to_end(io.start_file_sink(late_hourly_counts(src), out, ck, "late_counts_test"))
+
+    run()
+    time.sleep(1.1)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(land)
+    run()
+    got = {r.window_start.hour: r.events for r in spark.read.parquet(out).collect()}
+    assert got.get(9) == 2          # final once the watermark passed 10:00
+    assert 7 not in got             # 07:05 arrived behind the 10:30 watermark: dropped
+    assert got.get(11) == 1         # late but within the watermark
+    assert 15 not in got            # still open at the end: not emitted in append mode
