@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from lakeworks.operators.merge import delete_matched
-from lakeworks.sources.store import FolderTable
+from lakeworks.sources.store import FolderTable, delete_path
 
 # The step payload as it lands: one JSON object per line.
 STEP_PAYLOAD_SCHEMA = StructType([
@@ -136,16 +136,16 @@ class StepPipeline:
 
         Request ids match wearer ids ignoring case. Bronze rows go when the
         payload's device id is an erased wearer's user id or device id.
-        Returns the erased (user_id, device_id) pairs.
+        Returns the number of wearers erased.
         """
         req = requests.select(F.lower(F.trim("user_id")).alias("_rid")).distinct()
         found = (
             wearers.read().join(req, F.lower("user_id") == F.col("_rid"), "left_semi")
             .select("user_id", "device_id")
         )
-        # The ids to erase are kept in an erasure log (ids only, no personal
-        # fields), so later steps do not depend on files about to be purged.
-        log = f"{self.bronze.root}/erasure_log/{uuid.uuid4().hex[:12]}"
+        # The ids to erase are written once (ids only) so the later steps do
+        # not depend on files about to be purged; the list is removed at the end.
+        log = f"{self.bronze.root}/erasure_ids-{uuid.uuid4().hex[:12]}"
         found.write.mode("overwrite").parquet(log)
         erased = self.spark.read.parquet(log)
         keys = erased.select(F.lower("user_id").alias("_k")).unionByName(
@@ -157,7 +157,9 @@ class StepPipeline:
         wearers.replace(delete_matched(wearers.read(), erased, ["user_id"]))
         for t in (self.bronze, self.silver, wearers):
             t.purge_superseded()
-        return erased
+        n = erased.count()
+        delete_path(self.spark, log)
+        return n
 
 
 def daily_totals(silver: DataFrame, wearers: DataFrame) -> DataFrame:

@@ -98,18 +98,16 @@ def test_erase_subjects(spark, sf_dir, duck):
     from lakeworks.sources.store import FolderTable
     wearers = FolderTable(spark, "lakeworks_steps", "wearers_t", p.bronze.root)
     wearers.append(spark.read.parquet(f"{sf_dir}/wearers.parquet"))
-    erased = p.erase(wearers, spark.read.parquet(f"{sf_dir}/erasure_requests.parquet"))
-    ids = {r[0] for r in erased.collect()}
-    want = {r[0] for r in duck.execute(
-        "SELECT user_id FROM wearers WHERE lower(user_id) IN (SELECT lower(trim(user_id)) FROM erasure_requests)"
-    ).fetchall()}
-    assert ids == want and ids
-    devices = [str(r[1]) for r in erased.collect()]
+    erased = duck.execute(
+        "SELECT user_id, device_id FROM wearers "
+        "WHERE lower(user_id) IN (SELECT lower(trim(user_id)) FROM erasure_requests)").fetchall()
+    ids = {r[0] for r in erased}
+    devices = [str(r[1]) for r in erased]
+    assert ids
+    assert p.erase(wearers, spark.read.parquet(f"{sf_dir}/erasure_requests.parquet")) == len(ids)
     # No file under the run folder holds an erased id any more.
     root = p.bronze.root.replace("file:", "")
     for dirpath, _, files in os.walk(root):
-        if "erasure_log" in dirpath:
-            continue
         for f in files:
             if f.endswith(".parquet"):
                 t = spark.read.parquet(os.path.join(dirpath, f))
