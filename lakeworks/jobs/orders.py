@@ -140,7 +140,7 @@ def top_rep_by_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.top_rep_by_profit(*_star(spark, tables_dir, "top_rep_by_profit"))
 
 
-def sale_price_stats(spark: SparkSession, tables_dir: str, color: str = "red", state: str = "CA") -> DataFrame:
+def sale_price_stats(spark: SparkSession, tables_dir: str, color: str = "green", state: str = "NC") -> DataFrame:
     return plan.sale_price_stats(*_star(spark, tables_dir, "sale_price_stats"), color=color, state=state)
 
 

@@ -234,3 +234,8 @@ def test_top_rep_by_profit(spark, sf_dir):
     df = jobs.top_rep_by_profit(spark, sf_dir)
     assert df.count() == 1
     assert df.schema["profit"].dataType.simpleString() == "decimal(38,2)"
+
+
+def test_sale_price_stats(spark, sf_dir):
+    (avg, lo, hi), = [tuple(r) for r in jobs.sale_price_stats(spark, sf_dir).collect()]
+    assert lo is not None and lo <= avg <= hi
