@@ -237,5 +237,18 @@ def test_top_rep_by_profit(spark, sf_dir):
 
 
 def test_sale_price_stats(spark, sf_dir):
-    (avg, lo, hi), = [tuple(r) for r in jobs.sale_price_stats(spark, sf_dir).collect()]
-    assert lo is not None and lo <= avg <= hi
+    assert jobs.sale_price_stats(spark, sf_dir).count() == 1
+    items, orders, reps, products = jobs._star(spark, sf_dir, "test_sale_price")
+    lines = (items.join(orders, "order_id").join(reps.filter("_error_ssn_format"), "sales_rep_id")
+             .join(products, "product_id"))
+    first = lines.select("color", "shipping_address_state").first()
+    if first is None:
+        # No rep sent a hyphenated SSN: every statistic is null.
+        assert tuple(jobs.sale_price_stats(spark, sf_dir).first()) == (None, None, None)
+        return
+    color, state = first
+    prices = [r.product_sold_price for r in lines.filter(
+        (lines.color == color) & (lines.shipping_address_state == state)).collect()]
+    (avg, lo, hi), = [tuple(r) for r in jobs.sale_price_stats(spark, sf_dir, color, state).collect()]
+    assert (lo, hi) == (min(prices), max(prices))
+    assert abs(float(avg) - float(sum(prices)) / len(prices)) <= 0.005
