@@ -143,3 +143,22 @@ def test_cached_view_replaces_earlier(spark):
     assert first.count() == 3 and spark.catalog.isCached("shared_extract")
     second = cached_view(spark, spark.range(5), "shared_extract")
     assert second.count() == 5 and spark.catalog.isCached("shared_extract")
+
+
+def test_rep_dimension_flags_hyphenated_ssn(spark):
+    from lakeworks.plans.orders import ORDER_FIELDS, rep_dimension
+
+    # Made-up reps: one sent its SSN both with and without hyphens, one never hyphenated, one bad zip.
+    def row(rep, ssn, first, zip_):
+        r = dict.fromkeys(ORDER_FIELDS)
+        r.update(sales_rep_id=rep, sales_rep_ssn=ssn, sales_rep_first_name=first, sales_rep_zip=zip_)
+        return tuple(r[f] for f in ORDER_FIELDS)
+
+    schema = ", ".join(f"{f} string" for f in ORDER_FIELDS)
+    df = spark.createDataFrame([row("r1", "123-45-6789", "Ann", "09753"), row("r1", "123456789", None, "09753"),
+                                row("r2", "987654321", "Bo", "x1"), row(None, "111-11-1111", "Nobody", "1")], schema)
+    got = {r.sales_rep_id: r for r in rep_dimension(df).collect()}
+    assert set(got) == {"r1", "r2"}
+    assert got["r1"]._error_ssn_format and got["r1"].sales_rep_ssn == 123456789
+    assert got["r1"].sales_rep_first_name == "Ann" and got["r1"].sales_rep_zip == 9753
+    assert not got["r2"]._error_ssn_format and got["r2"].sales_rep_zip is None
