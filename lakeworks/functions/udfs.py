@@ -1,9 +1,10 @@
 """User-defined functions in their three forms: row-at-a-time, vectorised and SQL.
 
-The shop course shows how a Python function reaches Spark. The built-in
-``substring`` does the same work inside the JVM and is what a job should use;
-these forms exist to be called by name from SQL and to show that all three
-give the same answer.
+A Python function can reach Spark row by row, as an Arrow-batched
+vectorised function, or registered by name for SQL. The built-in
+``substring`` does the same work inside the JVM and is what a job should
+use in a hot path; these forms serve callers that need a named SQL
+function, and all three give the same answer.
 """
 
 from __future__ import annotations
