@@ -44,8 +44,24 @@ class HeartStreams:
     def _ck(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def start_bronze(self, raw: DataFrame, name: str = "heart_raw_to_bronze"):
-        """``raw`` is a stream of (source_file, value) rows."""
+    def start_bronze(self, raw: DataFrame, name: str = "heart_raw_to_bronze", dedup: str = "table"):
+        """``raw`` is a stream of (source_file, value) rows.
+
+        ``dedup="table"`` (default) keeps the earliest arrival's source for
+        every payload: each micro-batch is reduced to one row per payload and
+        anti-joined with the bronze payloads, which costs a scan of bronze's
+        ``value`` column per trigger. ``dedup="state"`` instead keeps a
+        payload hash per distinct payload in the streaming state store (use
+        the RocksDB provider for large key sets) and writes through the
+        exactly-once file sink, so a trigger costs O(batch); which of several
+        copies inside one micro-batch survives is then not fixed.
+        """
+        if dedup == "state":
+            keyed = raw.select("source_file", "value").withColumn("_key", F.sha2("value", 256))
+            out = plan.raw_to_bronze(keyed.dropDuplicates(["_key"])).select(*plan.BRONZE_COLUMNS)
+            self.bronze.path = f"{self.bronze.root}/{self.bronze.name}/stream"
+            self.bronze.schema = out.schema
+            return io.start_file_sink(out, self.bronze.path, self._ck(name), name, ["p_ingestdate"])
         staged = raw.select("source_file", "value", io.arrival_order().alias("_arrival"))
 
         def first_per_value(batch: DataFrame) -> DataFrame:
@@ -57,6 +73,10 @@ class HeartStreams:
         return io.start_keyed_append(staged, self.bronze, ["value"], self._ck(name), name,
                                      prepare=first_per_value)
 
+    def read_bronze(self) -> DataFrame:
+        """Bronze rows by path (both dedup modes)."""
+        return self.spark.read.parquet(self.bronze.path).select(*plan.BRONZE_COLUMNS)
+
     def start_silver(self, schema: StructType = plan.HEART_PAYLOAD_V1, name: str = "heart_bronze_to_silver",
                      allow_new_columns: bool = False, max_files_per_trigger: int | None = None):
         """Parse bronze into silver; a wider payload schema needs ``allow_new_columns``."""

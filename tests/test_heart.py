@@ -114,3 +114,34 @@ def test_medallion_over_batches_and_restart(spark, duck, sf_dir, tmp_path):
     assert_same_rows(s.read_repaired(), duck, jobs.HEART_REPAIRED_SQL)
     bronze = s.bronze.read()
     assert bronze.count() == bronze.select("value").distinct().count()
+
+
+def test_state_store_bronze_over_batches_and_restart(spark, duck, sf_dir, tmp_path):
+    """The state-store mode keeps each payload once across batches and a restart."""
+    import time
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lakeworks.streaming import io
+    from lakeworks.streaming.heart import HeartStreams
+
+    lines = spark.read.parquet(f"{sf_dir}/heart_lines.parquet").withColumn("_pos", F.monotonically_increasing_id())
+    staged = lines.withColumn("_q", F.ntile(3).over(Window.orderBy("_pos"))).cache()
+    land = str(tmp_path / "land")
+    s = HeartStreams(spark, str(tmp_path / "lake"))
+
+    def land_and_run(q):
+        staged.filter(F.col("_q") == q).select("source_file", "value").coalesce(1).write.mode("append").parquet(land)
+        time.sleep(1.1)
+        raw = io.read_folder_stream(spark, land, spark.read.parquet(land).schema, max_files_per_trigger=1)
+        io.run_to_end(s.start_bronze(raw, dedup="state"))
+
+    for q in (1, 2, 3):
+        land_and_run(q)
+    got = s.read_bronze()
+    want = duck.execute("SELECT count(DISTINCT value) FROM heart_lines").fetchall()[0][0]
+    assert got.count() == want == got.select("value").distinct().count()
+    io.run_to_end(s.start_silver())
+    assert_same_rows(s.read_silver().select("device_id", "heartrate", "name", "eventtime", "p_eventdate"),
+                     duck, jobs.HEART_SILVER_SQL)
