@@ -36,10 +36,22 @@ def enrich(bronze: DataFrame, devices: DataFrame) -> DataFrame:
     return ev.join(devices.select("device_id", "deviceType"), "device_id", "inner")
 
 
-def weekly_active(silver: DataFrame, rsd: float = 0.01, exact: bool = False) -> DataFrame:
-    """Distinct devices per ISO week number (weeks of different years share a number)."""
+def iso_year(day: str) -> F.Column:
+    """ISO week-numbering year: the year of the Thursday of the day's week."""
+    return F.year(F.date_add(F.col(day), F.lit(3) - F.weekday(F.col(day))))
+
+
+def weekly_active(silver: DataFrame, rsd: float = 0.01, exact: bool = False, by_iso_year: bool = False) -> DataFrame:
+    """Distinct devices per ISO week number.
+
+    By default weeks of different years share a number, as the weekly
+    report counts them; ``by_iso_year`` keeps them apart with an ``iso_year``
+    key.
+    """
     n = F.count_distinct("device_id") if exact else distinct_estimate("device_id", rsd)
-    return silver.groupBy(F.weekofyear("eventDate").alias("week")).agg(n.alias("WAU"))
+    keys = ([iso_year("eventDate").alias("iso_year")] if by_iso_year else []) + [
+        F.weekofyear("eventDate").alias("week")]
+    return silver.groupBy(*keys).agg(n.alias("WAU"))
 
 
 class GameStreams:

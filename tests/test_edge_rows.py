@@ -162,3 +162,17 @@ def test_rep_dimension_flags_hyphenated_ssn(spark):
     assert got["r1"]._error_ssn_format and got["r1"].sales_rep_ssn == 123456789
     assert got["r1"].sales_rep_first_name == "Ann" and got["r1"].sales_rep_zip == 9753
     assert not got["r2"]._error_ssn_format and got["r2"].sales_rep_zip is None
+
+
+def test_weekly_active_iso_year(spark):
+    from lakeworks.streaming.game import weekly_active
+
+    # Made-up events around a year end: 2024-12-28 is in ISO week 52 of 2024,
+    # 2024-12-30 and 2025-01-01 in week 1 of 2025, 2024-01-02 in week 1 of 2024.
+    rows = [("a", dt.date(2024, 12, 28)), ("b", dt.date(2024, 12, 30)), ("c", dt.date(2025, 1, 1)),
+            ("a", dt.date(2024, 1, 2))]
+    df = spark.createDataFrame(rows, "device_id string, eventDate date")
+    merged = {r.week: r.WAU for r in weekly_active(df, exact=True).collect()}
+    assert merged == {52: 1, 1: 3}
+    apart = {(r.iso_year, r.week): r.WAU for r in weekly_active(df, exact=True, by_iso_year=True).collect()}
+    assert apart == {(2024, 52): 1, (2025, 1): 2, (2024, 1): 1}
