@@ -2,13 +2,15 @@
 
 Landed files arrive as lines. A landed-lines DataFrame has one row per line
 with the file it came from (``file_name``), its 1-based position
-(``line_no``) and the text (``line``); ``read_lines`` builds one from a
-folder. The cutters below turn such lines into all-string columns in a
+(``line_no``, where known) and the text (``line``); ``read_lines`` builds
+one, without positions, from a folder of files. The cutters below turn such lines into all-string columns in a
 single projection, so they run as narrow, code-generated stages.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,7 +19,7 @@ from lakeworks.functions.text import clean_text
 
 
 def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Lines of every text file under ``path`` as (file_name, line).
+    """Lines of every text file under ``path`` (sub-folders included) as (file_name, line).
 
     ``file_name`` is the file's path relative to ``root`` (default ``path``).
     Spark's text source reads large files in splits, so no file passes
@@ -25,20 +27,14 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     of header layouts then drop a header by its text.
     """
     schema = StructType([StructField("value", StringType())])
-    df = spark.read.schema(schema).text(path)
-    base = (root or path).rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, "^.*?" + _regex_escape(base.split(":", 1)[-1].lstrip("/")), "")
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").text(path)
+    base = root or path
+    base = base.split("://", 1)[1] if "://" in base else base.split(":", 1)[-1]
+    base = "/" + base.strip("/") + "/"
+    rel = F.element_at(F.split(F.col("_metadata.file_path"), re.escape(base)), -1)
     return df.select(rel.alias("file_name"), F.col("value").alias("line"))
 
 
-def _regex_escape(s: str) -> str:
-    out = []
-    for ch in s:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch)
-    return "".join(out)
-
-
 def cut_fixed_width(lines: DataFrame, layout: list[tuple[str, int, int]], line_col: str = "line",
                     keep: list[str] | None = None) -> DataFrame:
     """Cut each line at 1-based (start, length) positions; fields past the line end are null."""

@@ -32,3 +32,15 @@ def test_inline_dimension(spark):
     facts = spark.createDataFrame([("a",), ("b",), ("c",)], "code string")
     got = sorted(tuple(r) for r in facts.join(dim, "code", "left").collect())
     assert got == [("a", "A"), ("b", "B"), ("c", None)]
+
+
+def test_read_lines_relative_names(spark, tmp_path):
+    from lakeworks.sources.landed import read_lines
+
+    root = tmp_path / "landing"
+    (root / "orders" / "2023").mkdir(parents=True)
+    # Made-up landed lines.
+    (root / "orders" / "2023" / "a.tsv").write_text("h1\th2\nx\ty\n")
+    (root / "orders" / "b.txt").write_text("only line\n")
+    got = sorted(tuple(r) for r in read_lines(spark, str(root)).collect())
+    assert got == [("orders/2023/a.tsv", "h1\th2"), ("orders/2023/a.tsv", "x\ty"), ("orders/b.txt", "only line")]
