@@ -46,11 +46,19 @@ STREAM_FILES = r"^orders/stream/.*\.json$"
 LINEAGE = ["ingest_file_name", "ingested_at"]
 
 
-def _data_lines(lines: DataFrame, files: str, has_header: bool) -> DataFrame:
+# First field of the header line of each header layout.
+HEADER_FIRST_FIELD = {"tab": "submitted_at\t", "comma": "submittedAt,"}
+
+
+def _data_lines(lines: DataFrame, files: str, header: str | None) -> DataFrame:
+    """Lines of the matching files without their header: the first line when
+    positions are known, else the line that starts like the header."""
     sel = lines.filter(F.col("file_name").rlike(files))
-    if has_header:
-        sel = sel.filter(F.col("line_no") != 1)
-    return sel
+    if header is None:
+        return sel
+    if "line_no" in lines.columns:
+        return sel.filter(F.col("line_no") != 1)
+    return sel.filter(~F.col("line").startswith(HEADER_FIRST_FIELD[header]))
 
 
 def raw_fields(lines: DataFrame, layout: str) -> DataFrame:
@@ -60,11 +68,11 @@ def raw_fields(lines: DataFrame, layout: str) -> DataFrame:
     """
     keep = ["file_name"]
     if layout == "fixed":
-        return cut_fixed_width(_data_lines(lines, FIXED_WIDTH_FILES, False), FIXED_WIDTH_LAYOUT, keep=keep)
+        return cut_fixed_width(_data_lines(lines, FIXED_WIDTH_FILES, None), FIXED_WIDTH_LAYOUT, keep=keep)
     if layout == "tab":
-        return split_tabbed(_data_lines(lines, TAB_FILES, True), ORDER_FIELDS, keep=keep)
+        return split_tabbed(_data_lines(lines, TAB_FILES, "tab"), ORDER_FIELDS, keep=keep)
     if layout == "comma":
-        return split_quoted_csv(_data_lines(lines, COMMA_FILES, True), ORDER_FIELDS, keep=keep)
+        return split_quoted_csv(_data_lines(lines, COMMA_FILES, "comma"), ORDER_FIELDS, keep=keep)
     raise ValueError(f"unknown layout {layout!r}")
 
 

@@ -44,3 +44,21 @@ def test_read_lines_relative_names(spark, tmp_path):
     (root / "orders" / "b.txt").write_text("only line\n")
     got = sorted(tuple(r) for r in read_lines(spark, str(root)).collect())
     assert got == [("orders/2023/a.tsv", "h1\th2"), ("orders/2023/a.tsv", "x\ty"), ("orders/b.txt", "only line")]
+
+
+def test_unify_order_files_read_from_a_folder(spark, tmp_path):
+    from lakeworks.plans.orders import ORDER_FIELDS, unify_all
+    from lakeworks.sources.landed import read_lines
+
+    root = tmp_path / "landing"
+    for d in ("orders/2023", "orders/2024"):
+        (root / d).mkdir(parents=True)
+    # Made-up orders: one tab file and one comma file, each with a header and two data lines.
+    tab = ["\t".join(ORDER_FIELDS), "\t".join(["1679506031", "o1"] + [""] * 17), "\t".join(["1679506032", "o2"] + ["null"] * 17)]
+    (root / "orders/2023/orders-s000.tsv").write_text("\n".join(tab) + "\n")
+    camel = "submittedAt,orderId," + ",".join(f"f{i}" for i in range(17))
+    comma = [camel, "1730502655,o3," + ",".join(['"a, b"'] + ["x"] * 16), "1730502656,o4"]
+    (root / "orders/2024/orders-s000.csv").write_text("\n".join(comma) + "\n")
+    got = sorted((r.order_id, r.customer_id, r.ingest_file_name) for r in unify_all(read_lines(spark, str(root))).collect())
+    assert got == [("o1", None, "orders/2023/orders-s000.tsv"), ("o2", None, "orders/2023/orders-s000.tsv"),
+                   ("o3", "a, b", "orders/2024/orders-s000.csv"), ("o4", None, "orders/2024/orders-s000.csv")]
