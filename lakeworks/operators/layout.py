@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +97,3 @@ def zorder(df: DataFrame, first: str, second: str, files: int, bits: int = 8,
         .sortWithinPartitions("_z", first, second)
         .drop("_z")
     )
-
-
-def files_needed(rows: int, max_rows: int) -> int:
-    return max(1, math.ceil(rows / max_rows))

@@ -116,8 +116,3 @@ def completeness(readings: DataFrame, key: str, time_col: str, step_seconds: int
         key, "first_reading", "last_reading", "readings", expected.alias("expected"),
         (expected - F.col("readings")).alias("missing"),
     )
-
-
-def count_where_by(df: DataFrame, cond: Column, by: str, name: str) -> DataFrame:
-    """Rows meeting ``cond`` per value of ``by``; values without such rows are left out."""
-    return df.filter(cond).groupBy(by).agg(F.count(F.lit(1)).alias(name))

@@ -117,10 +117,6 @@ def run_to_end(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def stamp_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
 def arrival_order() -> Column:
     """Arrival order of file-source rows: file time, file path, row position."""
     return F.struct(
