@@ -17,20 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.groups import (connected_components, cut_lineage, gather_units, group_starts, meeting_units,
-                                  spanning_links, whole_groups)
+from lakeworks.llm.groups import (connected_components, cut_lineage, gather_units, group_starts, meeting_units, whole_groups)
 from lakeworks.tables import load
 
 #: Parts into which a vector is cut; each has a code of its own.
 PARTS = 3
 #: Caps that a vector lies in at least, and a random one on average. A pair at cosine 0.95 shares about half of them.
-CAPS_PER_VECTOR = 24
+CAPS_PER_VECTOR = 16
 #: Vectors that share a cap by chance, about; the number of directions grows with the table to keep it so.
 VECTORS_PER_CAP = 8
 #: Vectors in one half of a group that one task compares.
-CHUNK_ROWS = 512
-#: Comparisons of caps that a task holds at once.
-BLOCK_PRODUCTS = 4_000_000
+CHUNK_ROWS = 256
 
 
 def has_direction(column: str) -> Column:
@@ -101,12 +98,26 @@ def matrix(vectors: pa.ListArray) -> np.ndarray:
     return unit_rows(values.reshape(len(vectors), -1))
 
 
-def padded(lists: pa.ListArray, fill: int) -> np.ndarray:
-    """Lists as rows of one array, filled up with ``fill``."""
-    lengths = lists.value_lengths().to_numpy()
-    out = np.full((len(lengths), lengths.max()), fill, np.int64)
-    out[np.arange(out.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return out
+def links_within(near: np.ndarray, caps: pa.ListArray, cap: int) -> np.ndarray:
+    """The pairs of ``near`` that share no cap below ``cap``: a pair counts under the first cap it shares, and no other."""
+    member = np.repeat(np.arange(len(near)), caps.value_lengths().to_numpy())
+    values = caps.flatten().to_numpy()
+    lower = values < cap
+    names, column = np.unique(values[lower], return_inverse=True)
+    passed = np.zeros((len(near), len(names)), np.float32)
+    passed[member[lower], column] = 1
+    return near & (passed @ passed.T == 0)
+
+
+def smallest_reachable(near: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, each row's smallest reachable row."""
+    root = np.arange(len(near))
+    while True:
+        lower = np.minimum(root, np.where(near, root, len(near)).min(axis=1))
+        lower = lower[lower]
+        if np.array_equal(lower, root):
+            return root
+        root = lower
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.95, seed: int = 7) -> DataFrame:
@@ -150,38 +161,29 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.95, seed: int = 7) ->
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, by):
-            starts = np.append(group_starts([t[c].to_numpy() for c in by]), t.num_rows)
-            node, copies, chunk, cap = (t[c].to_numpy() for c in ("node", "copies", "chunk", "cap"))
-            links, left, right = np.zeros(t.num_rows, np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                if b - a < 2:
-                    continue
-                part = t.slice(a, b - a).combine_chunks()
-                units = matrix(part["embedding"].combine_chunks())
-                i, j = np.nonzero(np.triu(units @ units.T >= min_cosine, 1))
-                across = part["unit_a"][0].as_py() != part["unit_b"][0].as_py()
-                meet_here = (chunk[a + i] != chunk[a + j]) == across
-                i, j = i[meet_here], j[meet_here]
-                if not len(i):
-                    continue
-                caps = padded(part["caps"].combine_chunks(), -1)
-                step = max(1, BLOCK_PRODUCTS // caps.shape[1] ** 2)
-                for k in range(0, len(i), step):
-                    x, y = i[k:k + step], j[k:k + step]
-                    # A pair counts under the first cap that both pass, and under no other.
-                    shared = ((caps[x][:, :, None] == caps[y][:, None, :]) & (caps[x] >= 0)[:, :, None]).any(axis=2)
-                    first = caps[x, shared.argmax(axis=1)] == cap[a]
-                    x, y = x[first] + a, y[first] + a
-                    np.add.at(links, x, copies[y])
-                    np.add.at(links, y, copies[x])
-                    left.append(x)
-                    right.append(y)
-            root = spanning_links(t.num_rows, np.concatenate(left), np.concatenate(right))
-            some = np.flatnonzero(links)
+            starts = group_starts([t[c].to_numpy() for c in by])
+            ends = np.append(starts[1:], t.num_rows)
+            node, copies, chunk, cap, width, across = (t[c].to_numpy() for c in (
+                "node", "copies", "chunk", "cap", "width", "across"))
+            links, root = np.zeros(t.num_rows, np.int64), np.arange(t.num_rows)
+            turns = group_starts([width])
+            for low, high in zip(turns.tolist(), np.append(turns[1:], t.num_rows).tolist(), strict=True):
+                units = matrix(t["embedding"].combine_chunks().slice(low, high - low))
+                own = (starts >= low) & (starts < high) & (ends - starts > 1)
+                for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True):
+                    near = units[a - low:b - low] @ units[a - low:b - low].T >= min_cosine
+                    np.fill_diagonal(near, False)
+                    if not near.any():
+                        continue
+                    near &= (chunk[a:b, None] != chunk[None, a:b]) == across[a]
+                    root[a:b] = a + smallest_reachable(near)
+                    counted = links_within(near, t["caps"].combine_chunks().slice(a, b - a), cap[a])
+                    links[a:b] = counted @ copies[a:b]
+            some = np.flatnonzero((links > 0) | (root != np.arange(t.num_rows)))
             yield pa.record_batch([pa.array(node[some]), pa.array(node[root[some]]), pa.array(links[some])],
                                   ["a", "b", "links"])
 
-    units = meeting_units(spread, keys, F.col("node"), CHUNK_ROWS)
+    units = meeting_units(spread, keys, F.col("node"), CHUNK_ROWS).withColumn("across", F.col("unit_a") != F.col("unit_b"))
     found = cut_lineage(gather_units(units, keys, []).mapInArrow(verify, "a long, b long, links long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("a", "b"))
