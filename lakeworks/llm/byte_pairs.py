@@ -26,7 +26,7 @@ from lakeworks.tables import load
 #: Splits a text into words that are encoded separately. White space is Unicode's.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Encoded words that a task remembers; it begins anew beyond them.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 #: Bytes of text that one query decodes, about, and documents that are encoded together.
 BATCH_BYTES, BATCH_DOCS = 2_000_000, 500
 
@@ -34,13 +34,15 @@ CONTRACT_SQL = """
 WITH RECURSIVE state(word, ids) USING KEY (word) AS (
     SELECT word, ids FROM fresh
     UNION
-    SELECT word, list_concat(list_append(ids[:spot - 1], merged), ids[spot + 2:])
-    FROM (
-        SELECT s.word, any_value(s.ids) AS ids, min((m.merged, s.spot)) AS best, best[1] AS merged, best[2] AS spot
-        FROM (SELECT word, ids, unnest(range(1, len(ids))) AS spot FROM state) s
-        JOIN merges m ON m.a = s.ids[s.spot] AND m.b = s.ids[s.spot + 1]
-        GROUP BY s.word
-    )
+    SELECT word, list_concat(list_append(ids[:best % 4294967296 - 1], (best // 4294967296)::INTEGER),
+                             ids[best % 4294967296 + 2:])
+    FROM state JOIN (
+        SELECT word, min(merged::BIGINT * 4294967296 + spot) AS best  -- the lowest rank, then the leftmost
+        FROM (SELECT word, unnest(ids[:-2]) AS a, unnest(ids[2:]) AS b, unnest(range(1, len(ids))) AS spot
+              FROM state WHERE len(ids) > 1)
+        JOIN merges USING (a, b)
+        GROUP BY word
+    ) USING (word)
 )
 SELECT word, ids FROM state
 """
@@ -83,7 +85,7 @@ class Codec:
         first = [[self.ranks[d]] if d in self.ranks else [self.ranks[d[k:k + 1]] for k in range(len(d))] for d in data]
         self.db.register("fresh", pa.table([pa.array(range(len(words)), pa.int32()), pa.array(first, pa.list_(pa.int32()))],
                                            ["word", "ids"]))
-        found = self.db.execute(CONTRACT_SQL).to_arrow_table()
+        found = self.db.sql(CONTRACT_SQL).to_arrow_table()
         self.db.unregister("fresh")
         ids = found["ids"].combine_chunks()
         flat, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), np.cumsum(ids.value_lengths().to_numpy()) * 4
