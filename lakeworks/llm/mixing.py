@@ -26,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; zero for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
