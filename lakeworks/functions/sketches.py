@@ -25,7 +25,7 @@ def lg_k_for(rsd: float) -> int:
     return max(4, min(21, lg))
 
 
-def distinct_estimate(col: str | Column, rsd: float = 0.05) -> Column:
+def distinct_estimate(col: str | Column, rsd: float = 0.02) -> Column:
     """Estimated number of distinct non-null values, with relative standard error ``rsd``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k_for(rsd)))

@@ -28,7 +28,8 @@ def _silver(spark, tables_dir) -> DataFrame:
 
 
 def heart_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _silver(spark, tables_dir)
+    """Silver as its stream writes it from the bronze table."""
+    return _streamed_silver(spark, tables_dir, "heart_bronze_to_silver").read_silver().select(*plan.SILVER_COLUMNS)
 
 
 HEART_SILVER_SQL = """
@@ -45,10 +46,17 @@ FROM p WHERE device_id IS NOT NULL AND t IS NOT NULL
 """
 
 
-def heart_repair_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _repaired(spark, tables_dir) -> DataFrame:
     return plan.repair(_silver(spark, tables_dir))
 
 
+def heart_repair_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored silver readings after negative ones were updated from their neighbours."""
+    s = _streamed_silver(spark, tables_dir, "heart_repair_negative")
+    io.run_to_end(s.start_gold())
+    return s.read_repaired()
+
+
 HEART_REPAIRED_SQL = f"""
 WITH s AS ({HEART_SILVER_SQL}),
 n AS (
@@ -60,7 +68,8 @@ SELECT device_id, CASE WHEN heartrate < 0 THEN (pv + nv) / 2 ELSE heartrate END
 
 
 def heart_device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.device_stats(heart_repair_negative(spark, tables_dir))
+    """The gold table of statistics per device that the stream keeps."""
+    return heart_stream_medallion(spark, tables_dir)
 
 
 HEART_DEVICE_STATS_SQL = f"""
@@ -97,7 +106,7 @@ SELECT p_eventdate, count(*) AS broken_readings FROM ({HEART_SILVER_SQL}) WHERE
 
 
 def heart_recent_with_stats(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-02") -> DataFrame:
-    repaired = heart_repair_negative(spark, tables_dir)
+    repaired = _repaired(spark, tables_dir)
     return plan.recent_with_stats(repaired, plan.device_stats(repaired), as_of)
 
 
@@ -111,7 +120,7 @@ FROM r JOIN s USING (device_id) WHERE r.p_eventdate > DATE '2025-03-02' - INTERV
 
 
 def heart_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.hourly_profile(heart_repair_negative(spark, tables_dir))
+    return plan.hourly_profile(_repaired(spark, tables_dir))
 
 
 HEART_HOURLY_PROFILE_SQL = f"""
@@ -124,7 +133,7 @@ FROM r JOIN n USING (device_id) GROUP BY r.device_id, n.name, hour(eventtime)
 
 
 def unpivot_device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.unpivot_stats(heart_device_stats(spark, tables_dir))
+    return plan.unpivot_stats(plan.device_stats(_repaired(spark, tables_dir)))
 
 
 UNPIVOT_DEVICE_STATS_SQL = f"""
@@ -167,6 +176,14 @@ def _streams(spark, tables_dir, job) -> HeartStreams:
     return HeartStreams(spark, run_folder(spark, job))
 
 
+def _streamed_silver(spark, tables_dir, job) -> HeartStreams:
+    """Bronze and silver streamed to the end of the landed lines."""
+    s = _streams(spark, tables_dir, job)
+    io.run_to_end(s.start_bronze(io.read_table_stream(spark, tables_dir, "heart_lines")))
+    io.run_to_end(s.start_silver())
+    return s
+
+
 def heart_stream_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _streams(spark, tables_dir, "heart_stream_to_bronze")
     io.run_to_end(s.start_bronze(io.read_table_stream(spark, tables_dir, "heart_lines")))
@@ -183,9 +200,7 @@ def heart_stream_running_count(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def heart_stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _streams(spark, tables_dir, "heart_stream_medallion")
-    io.run_to_end(s.start_bronze(io.read_table_stream(spark, tables_dir, "heart_lines")))
-    io.run_to_end(s.start_silver())
+    s = _streamed_silver(spark, tables_dir, "heart_stream_medallion")
     io.run_to_end(s.start_gold())
     return s.read_gold()
 

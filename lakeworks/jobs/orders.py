@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
 
+from lakeworks.functions.time import from_seconds
 from lakeworks.operators import quality
 from lakeworks.plans import orders as plan
 from lakeworks.session import run_folder, use_utc
@@ -80,7 +81,7 @@ def check_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     off = quality.ingested_on(unified, F.current_date()).first()[0]
     if off:
         raise ValueError(f"{off} rows were not ingested on the run date")
-    year = F.year(F.timestamp_seconds(F.col("submitted_at").try_cast("bigint"))).cast("int")
+    year = F.year(from_seconds(F.col("submitted_at").try_cast("bigint"))).cast("int")
     return quality.year_lineage(unified, year)
 
 

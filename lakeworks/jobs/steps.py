@@ -44,8 +44,13 @@ def steps_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def steps_repair_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _pipeline(spark, "steps_repair_quarantined")
     p.ingest(load(spark, tables_dir, "step_lines"), _clock())
-    _, quarantined = plan.split_clean_quarantine(p.bronze.read().filter("status = 'new'"))
-    return plan.repair_quarantined(quarantined, load(spark, tables_dir, "wearers")).select(*plan.SILVER_COLUMNS)
+    clean, quarantined = plan.split_clean_quarantine(p.bronze.read().filter("status = 'new'"))
+    p.load(clean)
+    repaired = f"{p.bronze.root}/repaired"
+    plan.repair_quarantined(quarantined, load(spark, tables_dir, "wearers")).select(*plan.SILVER_COLUMNS).write.parquet(repaired)
+    rows = spark.read.parquet(repaired)
+    p.load(rows)
+    return rows
 
 
 def _run(spark, tables_dir, job) -> plan.StepPipeline:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.skew import broadcast_if_small
 
 
 def update_matched(target: DataFrame, source: DataFrame, keys: list[str], set_cols: dict[str, Column | str],
@@ -49,13 +48,3 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> Dat
 def delete_matched(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target without the rows that match a source row on every key."""
     return target.join(source.select(*keys).distinct(), keys, "left_anti")
-
-
-def delete_by_pattern(target: DataFrame, text: Column, patterns: DataFrame, pattern_col: str,
-                      max_patterns: int = 100_000) -> DataFrame:
-    """Target without the rows whose ``text`` matches any regular expression in ``patterns``.
-
-    The pattern list is broadcast when its row count is within ``max_patterns``.
-    """
-    pats = broadcast_if_small(patterns.select(F.col(pattern_col).alias("_pat")).distinct(), max_patterns)
-    return target.join(pats, F.regexp_like(text, F.col("_pat")), "left_anti")

@@ -110,7 +110,7 @@ def completeness(readings: DataFrame, key: str, time_col: str, step_seconds: int
         F.min(time_col).alias("first_reading"), F.max(time_col).alias("last_reading"),
         F.count_distinct(time_col).alias("readings"),
     )
-    span = F.unix_seconds(F.col("last_reading")) - F.unix_seconds(F.col("first_reading"))
+    span = (F.unix_micros(F.col("last_reading")) - F.unix_micros(F.col("first_reading"))) / F.lit(1_000_000)
     expected = (F.floor(span / F.lit(step_seconds)) + 1).cast("bigint")
     return agg.select(
         key, "first_reading", "last_reading", "readings", expected.alias("expected"),

@@ -9,6 +9,8 @@ missing ``hp`` or a zero ``total_points``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +19,27 @@ CATALOG_TYPES = {
     "species": "string", "type": "string", "height_m": "double", "weight_kg": "double", "image": "string",
 }
 
-# Species suffix whose 'é' was stored as UTF-8 bytes read as Latin-1; cleaning removes it.
-MISENCODED_SUFFIX = " CrÃ©ature"
-
 # Cleaning rules a source may need, applied in the listed order.
 RULES = {
     "title_case_name": lambda df: df.withColumn("name", F.initcap("name")),
     "u_for_slash": lambda df: df.withColumn("name", F.translate("name", "/", "u")),
-    "strip_species_suffix": lambda df: df.withColumn(
-        "species", F.replace(F.col("species"), F.lit(MISENCODED_SUFFIX), F.lit(""))),
     "drop_empty_rows": lambda df: df.dropna(how="all"),
 }
 
 
-def clean_source(df: DataFrame, rules: list[str]) -> DataFrame:
+def strip_species_suffix(suffix: str) -> Callable[[DataFrame], DataFrame]:
+    """A rule that removes ``suffix`` from species, as it stands in the source, mis-encoded or not."""
+    return lambda df: df.withColumn("species", F.replace(F.col("species"), F.lit(suffix), F.lit("")))
+
+
+def clean_source(df: DataFrame, rules: list[str | Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply rules in order: names in ``RULES``, or functions of the table."""
     for r in rules:
-        df = RULES[r](df)
+        df = r(df) if callable(r) else RULES[r](df)
     return df
 
 
-def merge_catalog(sources: list[tuple[DataFrame, list[str]]], stats: DataFrame | None = None) -> DataFrame:
+def merge_catalog(sources: list[tuple[DataFrame, list]], stats: DataFrame | None = None) -> DataFrame:
     """Clean each source by its rules, union them by name, type the columns and
     left-join the statistics on the catalogue number (text that is not a number gives null)."""
     out = None

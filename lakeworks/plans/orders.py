@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from lakeworks.functions.time import from_seconds
 from lakeworks.sources.landed import (clean_fields, cut_fixed_width, parse_json_lines,
                                       split_quoted_csv, split_tabbed)
 from lakeworks.sources.xml import parse_xml_elements
@@ -142,7 +143,7 @@ def order_facts(unified: DataFrame, lineage: bool = False) -> DataFrame:
         F.max("submitted_at").alias("_sub"), *[F.max(c).alias(c) for c in text_cols],
         F.max("shipping_address_zip").alias("_zip"), *extra,
     )
-    ts = F.timestamp_seconds(F.col("_sub").try_cast("bigint"))
+    ts = from_seconds(F.col("_sub").try_cast("bigint"))
     return agg.select(
         ts.alias("submitted_at"), F.date_format(ts, "yyyy-MM").alias("submitted_yyyy_mm"),
         "order_id", *text_cols, F.col("_zip").try_cast("int").alias("shipping_address_zip"),
@@ -296,5 +297,5 @@ def with_text_zip(orders: DataFrame) -> DataFrame:
 
 def submitted_between(raw: DataFrame, low: str, high: str) -> DataFrame:
     """Rows whose UTC submission date lies in (low, high]."""
-    d = F.to_date(F.timestamp_seconds(F.col("submitted_at").try_cast("bigint")))
+    d = F.to_date(from_seconds(F.col("submitted_at").try_cast("bigint")))
     return raw.filter((d > F.lit(low).cast("date")) & (d <= F.lit(high).cast("date")))

@@ -74,7 +74,7 @@ def revenue_by_day_source(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users(events: DataFrame, rsd: float = 0.05, exact: bool = False) -> DataFrame:
+def daily_active_users(events: DataFrame, rsd: float = 0.02, exact: bool = False) -> DataFrame:
     """Distinct users per UTC day, as an estimate (or exactly, for checking)."""
     users = F.count_distinct("user_id") if exact else distinct_estimate("user_id", rsd)
     return (
@@ -83,7 +83,7 @@ def daily_active_users(events: DataFrame, rsd: float = 0.05, exact: bool = False
     )
 
 
-def weekday_active_users(events: DataFrame, rsd: float = 0.05, exact: bool = False) -> DataFrame:
+def weekday_active_users(events: DataFrame, rsd: float = 0.02, exact: bool = False) -> DataFrame:
     """Average daily active users per weekday, labelled 1-Mon .. 7-Sun."""
     daily = daily_active_users(events, rsd, exact)
     return (

@@ -7,15 +7,15 @@ is not an integer is quarantined; when that text is a wearer's user id it
 is repaired with the wearer's device.
 
 A run is safe to repeat or resume after a failure at any step: files
-already in bronze are not ingested again, a payload already in silver is
-not loaded again, and statuses are recomputed from silver.
+already in bronze are not ingested again, and bronze rows already in silver
+are not loaded again, while payloads delivered repeatedly stay repeated.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -84,14 +84,13 @@ def repair_quarantined(quarantined: DataFrame, wearers: DataFrame) -> DataFrame:
     return to_silver(joined, F.col("_dev"))
 
 
-def statuses(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Bronze with status ``loaded`` when its payload is in silver, else ``quarantined``."""
-    loaded = silver.select("value").distinct().withColumn("_in", F.lit(True))
-    return bronze.join(loaded, "value", "left").select(
-        "datasource", "ingesttime",
-        F.when(F.col("_in"), "loaded").otherwise("quarantined").alias("status"),
-        "value", "p_ingestdate",
-    )
+def statuses(bronze: DataFrame, wearers: DataFrame) -> DataFrame:
+    """Bronze with its final status: ``loaded`` if loaded before, clean or repairable, else ``quarantined``."""
+    known = wearers.select(F.col("user_id").alias("_uid")).distinct()
+    parsed = parse_payload(bronze).join(known, F.col("_p.device_id") == F.col("_uid"), "left")
+    done = (F.col("status") == "loaded") | is_clean(parsed) | F.col("_uid").isNotNull()
+    return parsed.select("datasource", "ingesttime", F.when(done, "loaded").otherwise("quarantined").alias("status"),
+                         "value", "p_ingestdate")
 
 
 class StepPipeline:
@@ -110,26 +109,30 @@ class StepPipeline:
             fresh = fresh.join(seen, "datasource", "left_anti")
         self.bronze.append(fresh.select(*BRONZE_COLUMNS))
 
-    def _load(self, rows: DataFrame) -> None:
-        """Append silver rows whose payload silver does not hold yet."""
+    def load(self, rows: DataFrame) -> None:
+        """Append silver rows of bronze rows that are not marked as loaded.
+
+        A payload that was delivered again is loaded again. Only rows that an
+        interrupted run has appended without marking them are passed over:
+        silver then has more rows of a payload than bronze has loaded ones.
+        """
         if self.silver.exists():
-            rows = rows.join(self.silver.read().select("value").distinct(), "value", "left_anti")
+            held = self.silver.read().groupBy("value").agg(F.count(F.lit(1)).alias("_held"))
+            marked = (self.bronze.read().filter("status = 'loaded'").groupBy("value")
+                      .agg(F.count(F.lit(1)).alias("_marked")))
+            ahead = (held.join(marked, "value", "left")
+                     .select("value", (F.col("_held") - F.coalesce("_marked", F.lit(0))).alias("_ahead")).filter("_ahead > 0"))
+            copy = F.row_number().over(Window.partitionBy("value").orderBy("value"))
+            rows = (rows.withColumn("_copy", copy).join(ahead, "value", "left")
+                    .filter(F.col("_copy") > F.coalesce("_ahead", F.lit(0))))
         self.silver.append(rows.select(*SILVER_COLUMNS))
 
-    def _mark(self) -> None:
-        b = self.bronze.read()
-        self.bronze.replace(statuses(b, self.silver.read()).select(*BRONZE_COLUMNS))
-
     def run(self, raw: DataFrame, wearers: DataFrame, clock: Column) -> None:
-        """Ingest, parse, split, load, mark, repair, load, mark."""
+        """Ingest, parse, split, repair, load, and mark what was loaded."""
         self.ingest(raw, clock)
-        new = self.bronze.read().filter(F.col("status") == "new")
-        clean, _ = split_clean_quarantine(new)
-        self._load(clean)
-        self._mark()
-        quarantined = self.bronze.read().filter(F.col("status") == "quarantined")
-        self._load(repair_quarantined(quarantined, wearers))
-        self._mark()
+        clean, quarantined = split_clean_quarantine(self.bronze.read().filter("status <> 'loaded'"))
+        self.load(clean.unionByName(repair_quarantined(quarantined, wearers)))
+        self.bronze.replace(statuses(self.bronze.read(), wearers).select(*BRONZE_COLUMNS))
 
     def erase(self, wearers: FolderTable, requests: DataFrame) -> DataFrame:
         """Erase requested wearers from bronze, silver and the wearer table, then purge old files.
@@ -150,7 +153,10 @@ class StepPipeline:
         erased = self.spark.read.parquet(log)
         keys = erased.select(F.lower("user_id").alias("_k")).unionByName(
             erased.select(F.col("device_id").cast("string").alias("_k"))).distinct()
-        bronze = parse_payload(self.bronze.read()).withColumn("_k", F.lower(F.col("_p.device_id")))
+        # Device ids are compared as numbers ("031" is device 31), user ids as text.
+        sent = F.col("_p.device_id")
+        bronze = parse_payload(self.bronze.read()).withColumn(
+            "_k", F.coalesce(sent.try_cast("int").cast("string"), F.lower(sent)))
         self.bronze.replace(delete_matched(bronze, keys, ["_k"]).select(*BRONZE_COLUMNS))
         devices = erased.select(F.col("device_id").cast("int").alias("device_id"))
         self.silver.replace(delete_matched(self.silver.read(), devices, ["device_id"]).select(*SILVER_COLUMNS))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from lakeworks.operators.schema import check_append
 from lakeworks.plans import heart as plan
-from lakeworks.sources.store import FolderTable
+from lakeworks.sources.store import FolderTable, folder_names
 from lakeworks.streaming import io
 
 DATABASE = "lakeworks_heart"
@@ -59,8 +59,7 @@ class HeartStreams:
         if dedup == "state":
             keyed = raw.select("source_file", "value").withColumn("_key", F.sha2("value", 256))
             out = plan.raw_to_bronze(keyed.dropDuplicates(["_key"])).select(*plan.BRONZE_COLUMNS)
-            self.bronze.path = f"{self.bronze.root}/{self.bronze.name}/stream"
-            self.bronze.schema = out.schema
+            self.bronze.path = self.bronze.path or self.bronze.new_version(out.schema)
             return io.start_file_sink(out, self.bronze.path, self._ck(name), name, ["p_ingestdate"])
         staged = raw.select("source_file", "value", io.arrival_order().alias("_arrival"))
 
@@ -89,10 +88,9 @@ class HeartStreams:
         return io.start_file_sink(parsed, self.silver_path, self._ck(name), name, ["p_eventdate"])
 
     def silver_schema(self) -> StructType | None:
-        try:
-            return self.read_silver().schema
-        except Exception:
-            return None
+        """The silver table's columns; none before anything was written."""
+        written = [n for n in folder_names(self.spark, self.silver_path) if n.startswith("p_eventdate=")]
+        return self.read_silver().schema if written else None
 
     def read_silver(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.silver_path)

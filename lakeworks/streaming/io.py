@@ -24,18 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeworks.sources.store import FolderTable
+from lakeworks.sources.store import FolderTable, is_folder
+from lakeworks.tables import table_path
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one landed table (``<name>.parquet`` in ``tables_dir``)."""
+    """Stream the Parquet files of one landed table: ``<name>.parquet`` in ``tables_dir``, a file or a folder of files."""
+    path = table_path(tables_dir, name)
     if schema is None:
-        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        schema = spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return r.parquet(tables_dir)
+    if is_folder(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def read_folder_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",

@@ -26,7 +26,7 @@ def coupon_items(purchases: DataFrame) -> DataFrame:
     )
 
 
-def active_users_by_source(events: DataFrame, rsd: float = 0.05, exact: bool = False) -> DataFrame:
+def active_users_by_source(events: DataFrame, rsd: float = 0.02, exact: bool = False) -> DataFrame:
     """Running distinct users per traffic source, ordered by source."""
     n = F.size(F.collect_set("user_id")) if exact else distinct_estimate("user_id", rsd)
     return events.groupBy("traffic_source").agg(n.cast("bigint").alias("active_users")).orderBy("traffic_source")
@@ -36,7 +36,7 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", from_micros("event_timestamp"))
 
 
-def hourly_active_users(events: DataFrame, rsd: float = 0.05, watermark: str = "2 hours") -> DataFrame:
+def hourly_active_users(events: DataFrame, rsd: float = 0.02, watermark: str = "2 hours") -> DataFrame:
     """Distinct users per source and one-hour event-time window (complete mode re-emits all)."""
     ev = with_event_time(events).withWatermark("event_time", watermark)
     return ev.groupBy("traffic_source", F.window("event_time", "1 hour")).agg(

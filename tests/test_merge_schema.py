@@ -38,7 +38,6 @@ def test_delete_matched_and_by_pattern(spark, target):
     assert rows(merge.delete_matched(target, src, ["k"])) == rows(target.filter("k IS NULL OR k = 1"))
     pats = spark.createDataFrame([("^[ab]$",)], "p string")
     from pyspark.sql import functions as F
-    assert rows(merge.delete_by_pattern(target, F.col("v"), pats, "p")) == rows(target.filter("v IN ('n', 'd')"))
 
 
 def test_schema_enforce_and_evolve(spark, target):

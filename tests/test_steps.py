@@ -70,7 +70,8 @@ def test_medallion_and_rerun(spark, sf_dir, duck):
     assert_same_rows(p.silver.read().select(*plan.SILVER_COLUMNS), duck, sql)
     statuses = {r[0] for r in p.bronze.read().select("status").distinct().collect()}
     assert statuses == {"loaded", "quarantined"}
-    # A second run over the same input changes nothing.
+    # A second run, by a new process that finds the stored tables, changes nothing.
+    p = plan.StepPipeline(spark, p.bronze.root)
     p.run(lines, wearers, clock)
     assert rows_of_spark(p.silver.read().select(*plan.SILVER_COLUMNS)) == silver1
     assert rows_of_spark(p.bronze.read().select(*plan.BRONZE_COLUMNS)) == bronze1
@@ -78,7 +79,8 @@ def test_medallion_and_rerun(spark, sf_dir, duck):
     p2 = jobs._pipeline(spark, "test_resume")
     p2.ingest(lines, clock)
     clean, _ = plan.split_clean_quarantine(p2.bronze.read().filter("status = 'new'"))
-    p2._load(clean)
+    p2.load(clean)
+    p2 = plan.StepPipeline(spark, p2.bronze.root)
     p2.run(lines, wearers, clock)
     assert rows_of_spark(p2.silver.read().select(*plan.SILVER_COLUMNS)) == silver1
 
@@ -134,3 +136,17 @@ def test_layout_profile_and_compaction(spark, sf_dir):
     assert rows_of_spark(compacted) == rows_of_spark(silver)
     per_file = compacted.groupBy("p_eventdate", F.col("_metadata.file_path")).count().collect()
     assert max(r[2] for r in per_file) <= 30
+
+
+def test_repeated_payloads_in_later_files_are_kept(spark):
+    line = '{"time":"2025-01-01T05:00:00.000Z","name":"A","device_id":"031","steps":5,"day":1,"month":1,"hour":5}'
+    wearers = spark.createDataFrame([("u-1", 31)], "user_id string, device_id long")
+    clock = F.lit(dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)).cast("timestamp")
+    root = jobs._pipeline(spark, "test_repeats").bronze.root
+    for files in (["a"], ["a", "b"], ["a", "b"]):
+        lines = spark.createDataFrame([(f, v) for f in files for v in (line, line.replace('"031"', '"u-1"'))],
+                                      "source_file string, value string")
+        plan.StepPipeline(spark, root).run(lines, wearers, clock)
+        stored = plan.StepPipeline(spark, root)
+        assert stored.silver.read().count() == stored.bronze.read().count() == 2 * len(files)
+        assert {r.device_id for r in stored.silver.read().collect()} == {31}

@@ -102,3 +102,15 @@ def test_late_rows_behind_watermark_are_dropped(spark, tmp_path):
     assert 7 not in got             # 07:05 arrived behind the 10:30 watermark: dropped
     assert got.get(11) == 1         # late but within the watermark
     assert 15 not in got            # still open at the end: not emitted in append mode
+
+
+def test_a_table_of_several_files_streams_like_one_file(spark, small_dir, tmp_path):
+    from lakeworks.streaming import io
+
+    events = spark.read.parquet(f"{small_dir}/game_events.parquet")
+    events.repartition(3).write.parquet(f"{tmp_path}/game_events.parquet")
+    for k, folder in enumerate((small_dir, str(tmp_path))):
+        q = io.start_memory_table(io.read_table_stream(spark, folder, "game_events").groupBy().count(),
+                                  f"files_{k}", f"{tmp_path}/checkpoint{k}")
+        io.run_to_end(q)
+        assert spark.table(f"files_{k}").first()[0] == events.count()
