@@ -7,6 +7,9 @@ directions. A search walks down from the top, following the neighbour nearest to
 the query, and widens to a list of candidates on the lowest layer. Neighbours
 are flat arrays, so many queries walk side by side. Each shard's nearest are
 merged for the final answer.
+
+Equal vectors are one point of a graph. Ties go to the smaller id, so only the
+first few ids of a point can be in an answer, and the point keeps just those.
 """
 
 from __future__ import annotations
@@ -145,34 +148,47 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, see
     blocks = max(1, round(queries.count() / BLOCK_QUERIES))
     dealt = F.xxhash64("vec_id", F.lit(seed))
 
-    def matrix(lists: pa.ChunkedArray, count: int) -> np.ndarray:
-        return lists.combine_chunks().flatten().to_numpy().reshape(count, -1)
+    copies = count + 1  # one more than is asked for, as a query's own id is left out
 
     def index(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
-        points = matrix(shard["embedding"], len(shard))
+        points = shard["embedding"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
         order, layers = build_graph(points, seed)
+        held = shard["ids"].combine_chunks()
+        sizes = held.value_lengths().to_numpy()
+        ids = np.zeros((len(shard), copies), np.int64)
+        ids[np.arange(copies) < sizes[:, None]] = held.flatten().to_numpy()
         return pa.Table.from_pylist([{
-            "width": key[0].as_py(), "shard": key[1].as_py(), "ids": shard["vec_id"].to_numpy().tobytes(),
+            "width": key[0].as_py(), "shard": key[1].as_py(), "ids": ids.tobytes(), "sizes": sizes.astype(np.int32).tobytes(),
             "vectors": points.tobytes(), "members": order.tobytes(), "links": [x.tobytes() for x in layers]}], GRAPH)
 
     def search(visit: pa.Table) -> pa.Table:
         v = visit.to_pylist()[0]
         own, wanted = np.array([q["vec_id"] for q in v["asked"]]), np.array([q["embedding"] for q in v["asked"]])
-        ids, members = np.frombuffer(v["ids"], np.int64), np.frombuffer(v["members"], np.int32)
+        ids, sizes = np.frombuffer(v["ids"], np.int64).reshape(-1, copies), np.frombuffer(v["sizes"], np.int32)
+        members = np.frombuffer(v["members"], np.int32)
         points = np.frombuffer(v["vectors"], np.float64).reshape(len(ids), -1)
         layers = [np.frombuffer(x, np.int32).reshape(-1, UPPER_LINKS if n else LINKS) for n, x in enumerate(v["links"])]
         scale = np.abs(points).max(), np.abs(wanted).max(axis=1, keepdims=True)
         found = walk((points / scale[0]).astype(np.float32), members, layers, (wanted / scale[1]).astype(np.float32),
                      max(BREADTH, 2 * count))
         score = np.einsum("qd,qnd->qn", wanted, points[found])
-        score[(found < 0) | (ids[found] == own[:, None])] = -np.inf
-        top = np.lexsort((ids[found], -score), axis=1)[:, :count]
-        score, near = np.take_along_axis(score, top, axis=1), np.take_along_axis(ids[found], top, axis=1)
+        score[found < 0] = -np.inf
+        top = np.lexsort((ids[found, 0], -score), axis=1)[:, :copies]
+        score, found = np.take_along_axis(score, top, axis=1), np.take_along_axis(found, top, axis=1)
+        near = ids[found]
+        there = (np.arange(copies) < sizes[found][:, :, None]) & (near != own[:, None, None])
+        score, near = np.where(there, score[:, :, None], -np.inf).reshape(len(own), -1), near.reshape(len(own), -1)
+        top = np.lexsort((near, -score), axis=1)[:, :count]
+        score, near = np.take_along_axis(score, top, axis=1), np.take_along_axis(near, top, axis=1)
         row, column = np.nonzero(score > -np.inf)
         return pa.table([own[row], near[row, column], score[row, column]], ["query_id", "vec_id", "score"])
 
-    graphs = cut_lineage(rows(vectors).withColumn("shard", F.pmod(dealt, F.lit(shards))).groupBy("width", "shard")
+    among_equals = Window.partitionBy("embedding").orderBy("vec_id")
+    points = (rows(vectors).withColumn("place", F.row_number().over(among_equals)).filter(F.col("place") <= copies)
+              .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+              .select("embedding", "ids", F.size("embedding").alias("width"), F.array_min("ids").alias("vec_id")))
+    graphs = cut_lineage(points.withColumn("shard", F.pmod(dealt, F.lit(shards))).groupBy("width", "shard")
                          .applyInArrow(index, GRAPH_COLUMNS))
     asked = (rows(queries).withColumn("block", F.pmod(dealt, F.lit(blocks))).groupBy("width", "block")
              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked")))
@@ -185,9 +201,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, see
             .select("query_id", "rank", "vec_id", "score"))
 
 
-GRAPH_COLUMNS = "width int, shard long, ids binary, vectors binary, members binary, links array<binary>"
-GRAPH = pa.schema([("width", pa.int32()), ("shard", pa.int64()), ("ids", pa.binary()), ("vectors", pa.binary()),
-                   ("members", pa.binary()), ("links", pa.list_(pa.binary()))])
+GRAPH_COLUMNS = "width int, shard long, ids binary, sizes binary, vectors binary, members binary, links array<binary>"
+GRAPH = pa.schema([("width", pa.int32()), ("shard", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()),
+                   ("vectors", pa.binary()), ("members", pa.binary()), ("links", pa.list_(pa.binary()))])
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

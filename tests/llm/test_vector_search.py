@@ -44,3 +44,15 @@ def test_few_and_no_rows(spark):
     got = [(r["rank"], r.vec_id) for r in vs.nearest_vectors(df, df.filter("vec_id = 20")).orderBy("rank").collect()]
     assert got == [(1, 1), (2, 2)]
     assert vs.nearest_vectors(df.filter("vec_id = 0"), df).collect() == []
+
+
+def test_a_very_common_vector(spark, monkeypatch):
+    monkeypatch.setattr(vs, "SHARD_ROWS", 500)
+    values = np.random.default_rng(2).standard_normal((1500, 16))
+    values[::3] = values[0] * 3
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vs.nearest_vectors(df, df.filter("vec_id % 60 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    common = list(range(0, 66, 3))
+    assert got == {q: [i for i in common if i != q][:20] for q in range(0, 1500, 60)}
