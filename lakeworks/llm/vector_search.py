@@ -29,6 +29,8 @@ SHARD_ROWS, BLOCK_QUERIES = 8192, 1024
 LINKS, UPPER_LINKS, LAYER_SHARE = 32, 16, 1 / 16
 #: Near vectors among which a vector's neighbours are chosen, and candidates that a search holds.
 NEAR, BREADTH = 96, 160
+#: Candidates whose neighbours a search looks at in one step.
+TOGETHER = 4
 
 
 def chosen_links(points: np.ndarray, links: int) -> np.ndarray:
@@ -108,25 +110,29 @@ def walk(vectors: np.ndarray, order: np.ndarray, layers: list[np.ndarray], queri
     scores = np.full((len(queries), breadth), -np.inf, np.float32)
     opened = np.ones((len(queries), breadth), bool)
     held[:, 0], scores[:, 0], opened[:, 0] = start, np.einsum("qd,qd->q", queries, vectors[start]), False
-    seen = np.zeros((len(queries), len(vectors)), bool)
-    seen[lanes, start] = True
+    seen = np.zeros((len(queries), len(vectors)), np.uint8)  # 0: not yet, else one more than the column that met it
+    seen[lanes, start] = 1
     while True:
-        best = np.where(opened, -np.inf, scores).argmax(axis=1)
-        moving = np.flatnonzero(~opened[lanes, best])
+        best = np.argpartition(np.where(opened, np.inf, -scores), TOGETHER - 1, axis=1)[:, :TOGETHER]
+        closed = ~np.take_along_axis(opened, best, axis=1)
+        moving = np.flatnonzero(closed.any(axis=1))
         if not len(moving):
             return held
-        opened[moving, best[moving]] = True
-        near = layers[0][held[moving, best[moving]]]
-        fresh = (near >= 0) & ~seen[moving[:, None], near]
-        row, column = np.nonzero(fresh)
-        seen[moving[row], near[row, column]] = True
-        found = np.full(near.shape, -np.inf, np.float32)
+        best, closed = best[moving], closed[moving]
+        opened[moving[:, None], best] = True
+        near = np.where(closed[:, :, None], layers[0][held[moving[:, None], best]], -1).reshape(len(moving), -1)
+        row, column = np.nonzero((near >= 0) & (seen[moving[:, None], near] == 0))
+        seen[moving[row], near[row, column]] = column + 1
+        once = seen[moving[row], near[row, column]] == column + 1  # candidates opened together can share neighbours
+        row, column = row[once], column[once]
+        found, fresh = np.full(near.shape, -np.inf, np.float32), np.full(near.shape, -1, np.int64)
         found[row, column] = np.einsum("nd,nd->n", queries[moving[row]], vectors[near[row, column]])
+        fresh[row, column] = near[row, column]
         every = np.concatenate([scores[moving], found], axis=1)
         keep = np.argpartition(-every, breadth - 1, axis=1)[:, :breadth]
         scores[moving] = np.take_along_axis(every, keep, axis=1)
-        held[moving] = np.take_along_axis(np.concatenate([held[moving], np.where(fresh, near, -1)], axis=1), keep, axis=1)
-        opened[moving] = np.take_along_axis(np.concatenate([opened[moving], ~fresh], axis=1), keep, axis=1)
+        held[moving] = np.take_along_axis(np.concatenate([held[moving], fresh], axis=1), keep, axis=1)
+        opened[moving] = np.take_along_axis(np.concatenate([opened[moving], fresh < 0], axis=1), keep, axis=1)
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, seed: int = 3) -> DataFrame:
