@@ -118,6 +118,16 @@ class Codec:
         return out
 
 
+LATEST: list[Codec] = []
+
+
+def process_codec(ranks: dict[bytes, int]) -> Codec:
+    """This process's codec for ``ranks``: tasks that follow one another in a process share its tables and known words."""
+    if not LATEST or LATEST[0].ranks is not ranks:
+        LATEST[:] = [Codec(ranks)]
+    return LATEST[0]
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` of every row of ``docs``.
 
@@ -130,7 +140,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = process_codec(shared.value)
         for b in rows:
             for k in range(0, len(b), BATCH_DOCS):
                 part = b.slice(k, BATCH_DOCS)
