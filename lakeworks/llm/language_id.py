@@ -55,17 +55,20 @@ class Network:
 def read(text: np.ndarray, byte_weights: np.ndarray, state_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """States before and after each byte, and the activations, for ``text`` with a column for each window.
 
-    The upper half of the activations is the gate (a tanh, brought to 0 to 1),
-    the lower half the candidate state that the gate lets in.
+    The first half of the activations is the gate (brought to 0 to 1 where it is
+    used), the second half the candidate state that the gate lets in. Both are
+    softsigns, x / (1 + |x|), which cost a fraction of a tanh.
     """
     steps, lanes = text.shape
     states = np.zeros((steps + 1, UNITS, lanes), np.float32)
-    active = np.empty((steps, 2 * UNITS, lanes), np.float32)
+    active, size = np.empty((steps, 2 * UNITS, lanes), np.float32), np.empty((2 * UNITS, lanes), np.float32)
     for t in range(steps):
         a, h = active[t], states[t]
         np.take(byte_weights, text[t], axis=1, out=a, mode="clip")
         a += state_weights @ h
-        np.tanh(a, out=a)
+        np.abs(a, out=size)
+        size += 1
+        a /= size
         gate = a[:UNITS] * 0.5 + 0.5
         np.add(h, gate * (a[UNITS:] - h), out=states[t + 1])
     return states, active
@@ -73,8 +76,10 @@ def read(text: np.ndarray, byte_weights: np.ndarray, state_weights: np.ndarray)
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis but one."""
-    e = np.exp(scores - scores.max(axis=-2, keepdims=True))
-    return e / e.sum(axis=-2, keepdims=True)
+    scores = scores - scores.max(axis=-2, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=-2, keepdims=True)
+    return scores
 
 
 def byte_probabilities(net: Network, text: np.ndarray) -> tuple[np.ndarray, list]:
@@ -95,20 +100,24 @@ def gradients(net: Network, text: np.ndarray, label: np.ndarray) -> list[np.ndar
     for k, (states, active) in enumerate(passes):
         ordered, read_text = (error, text) if k == 0 else (error[::-1], text[::-1])
         own = net.output[:, k * UNITS:(k + 1) * UNITS]
-        by_output.append(np.einsum("tkb,tub->ku", ordered, states[1:], optimize=True))
-        into, state_sum = np.empty_like(active), np.zeros_like(net.state_weights[k])
-        back = np.zeros_like(states[0])
+        by_output.append((ordered @ states[1:].transpose(0, 2, 1)).sum(axis=0))
+        candidate, gate = active[:, UNITS:], active[:, :UNITS] * 0.5 + 0.5
+        slope = np.abs(active)
+        np.subtract(1, slope, out=slope)
+        slope *= slope  # of the softsign
+        slope[:, :UNITS] *= (candidate - states[:-1]) * 0.5
+        slope[:, UNITS:] *= gate
+        from_output, keep = own.T @ ordered, 1 - gate
+        into, back = slope, np.zeros_like(states[0])  # the slopes become gradients, byte by byte
+        halves = into.reshape(len(text), 2, UNITS, -1)
         for t in range(len(text) - 1, -1, -1):
-            back += own.T @ ordered[t]
-            g, c, h = active[t, :UNITS], active[t, UNITS:], states[t]
-            gate = g * 0.5 + 0.5
-            into[t, :UNITS] = back * (c - h) * 0.5 * (1 - g * g)
-            into[t, UNITS:] = back * gate * (1 - c * c)
-            state_sum += into[t] @ h.T
-            back = back * (1 - gate) + net.state_weights[k].T @ into[t]
+            back += from_output[t]
+            halves[t] *= back
+            back *= keep[t]
+            back += net.state_weights[k].T @ into[t]
         flat = np.ascontiguousarray(read_text).ravel()
         by_byte.append(np.stack([np.bincount(flat, into[:, u].ravel(), 256) for u in range(2 * UNITS)]))
-        by_state.append(state_sum)
+        by_state.append((into @ states[:-1].transpose(0, 2, 1)).sum(axis=0))
     return [*by_byte, *by_state, np.concatenate(by_output, axis=1), error.sum(axis=(0, 2))[:, None]]
 
 
