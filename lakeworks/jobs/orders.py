@@ -75,9 +75,9 @@ def check_column_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per submission year and how many did not come from that year's folder.
 
-    The run also checks that every row's ingest time falls on the run date.
+    The rows are ingested first; the run fails if a stored ingest time is not on the run date.
     """
-    unified = _unified(spark, tables_dir)
+    unified = unify_order_batches(spark, tables_dir)
     off = quality.ingested_on(unified, F.current_date()).first()[0]
     if off:
         raise ValueError(f"{off} rows were not ingested on the run date")

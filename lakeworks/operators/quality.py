@@ -81,8 +81,8 @@ def year_lineage(df: DataFrame, year: Column, file_col: str = "ingest_file_name"
 
 
 def ingested_on(df: DataFrame, run_date: Column, col: str = "ingested_at") -> DataFrame:
-    """Rows whose ingest time does not fall on the run date (zero means the check passed)."""
-    return df.agg(F.count_if(F.to_date(F.col(col)) != run_date).alias("off_date"))
+    """Rows whose ingest time is missing or not on the run date (zero means the check passed)."""
+    return df.agg(F.count_if(~F.to_date(F.col(col)).eqNullSafe(run_date)).alias("off_date"))
 
 
 def table_difference(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ FIXED_WIDTH_LAYOUT = [
     ("product_quantity", 385, 5), ("product_sold_price", 390, 20),
 ]
 
-# Which files hold which layout.
-FIXED_WIDTH_FILES = r"^orders/2022/.*\.txt$"
-TAB_FILES = r"^orders/2023/.*\.tsv$"
-COMMA_FILES = r"^orders/2024/.*\.csv$"
-STREAM_FILES = r"^orders/stream/.*\.json$"
+# Which files hold which layout: folder and name ending.
+FIXED_WIDTH_FILES = ("orders/2022/", ".txt")
+TAB_FILES = ("orders/2023/", ".tsv")
+COMMA_FILES = ("orders/2024/", ".csv")
+STREAM_FILES = ("orders/stream/", ".json")
 
 LINEAGE = ["ingest_file_name", "ingested_at"]
 
@@ -51,10 +51,16 @@ LINEAGE = ["ingest_file_name", "ingested_at"]
 HEADER_FIRST_FIELD = {"tab": "submitted_at\t", "comma": "submittedAt,"}
 
 
-def _data_lines(lines: DataFrame, files: str, header: str | None) -> DataFrame:
+def in_files(files: tuple[str, str], column: str = "file_name") -> Column:
+    """Whether a row comes from these files; the Parquet reader can skip row groups by it."""
+    folder, ending = files
+    return F.col(column).startswith(folder) & F.col(column).endswith(ending)
+
+
+def _data_lines(lines: DataFrame, files: tuple[str, str], header: str | None) -> DataFrame:
     """Lines of the matching files without their header: the first line when
     positions are known, else the line that starts like the header."""
-    sel = lines.filter(F.col("file_name").rlike(files))
+    sel = lines.filter(in_files(files))
     if header is None:
         return sel
     if "line_no" in lines.columns:
@@ -231,7 +237,7 @@ def conform_stream_line_items(orders: DataFrame, file_col: str = "ingest_file_na
 def stream_order_lines(lines: DataFrame) -> DataFrame:
     """Landed JSON order lines parsed with the declared schema (batch form of the stream)."""
     return parse_json_lines(
-        lines.filter(F.col("file_name").rlike(STREAM_FILES)).withColumnRenamed("file_name", "ingest_file_name"),
+        lines.filter(in_files(STREAM_FILES)).withColumnRenamed("file_name", "ingest_file_name"),
         ORDER_JSON_SCHEMA, keep=["ingest_file_name"],
     )
 

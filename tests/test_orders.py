@@ -9,8 +9,10 @@ import xml.etree.ElementTree as ET
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.jobs import orders as jobs
+from lakeworks.operators import quality
 from lakeworks.plans.orders import FIXED_WIDTH_LAYOUT, ORDER_FIELDS
 from tests.conftest import rows_of_spark
 
@@ -213,6 +215,11 @@ def test_check_lineage(spark, sf_dir, unified):
     assert got == want
 
 
+def test_rows_ingested_on_another_day_are_counted(spark):
+    rows = spark.sql("SELECT explode(array(timestamp'2024-05-01 10:00:00', timestamp'2024-05-02 00:00:00', null)) AS ingested_at")
+    assert quality.ingested_on(rows, F.lit("2024-05-01").cast("date")).first()[0] == 2
+
+
 def test_check_column_contract(spark, sf_dir):
     got = {r[0]: tuple(r[1:4]) for r in jobs.check_column_contract(spark, sf_dir).collect()}
     assert got["shipping_address_zip"] == ("int", True, True)
@@ -230,9 +237,42 @@ def test_rewrite_orders_by_state(spark, sf_dir):
     assert parts and all(p[0].startswith("shipping_address_state=") for p in parts)
 
 
-def test_top_rep_by_profit(spark, sf_dir):
+def _money(v):
+    try:
+        d = Decimal(str(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except ArithmeticError:
+        return None
+    return d if abs(d) < Decimal(10) ** 8 else None
+
+
+def test_top_rep_by_profit(spark, sf_dir, duck, unified, landed):
+    reps, named, prices, profit = {}, {}, {}, {}
+    for u in unified:
+        if u[1] is not None:
+            reps.setdefault(u[1], []).append(u[3])
+        if u[3] is not None:
+            named.setdefault(u[3], []).append(u)
+    reps = {order: [_max(found)] for order, found in reps.items()}
+    batch, items = set(reps), [(u[1], u[16], _int(u[17]), _money(u[18])) for u in unified]
+    for _, o in _stream_orders(landed):
+        if o and o.get("orderId") is not None:
+            if o["orderId"] not in batch:
+                reps.setdefault(o["orderId"], []).append(o.get("salesRepId"))
+            items += [(o["orderId"], p.get("productId"), _int(p.get("quantity")), _money(p.get("soldPrice")))
+                      for p in o.get("products") or []]
+    text = "\n".join(r[0] for r in duck.execute("SELECT line FROM product_xml ORDER BY line_no").fetchall())
+    for p in ET.fromstring(text.split("?>", 1)[1]).iter("product"):
+        if p.findtext("price/usd"):
+            prices.setdefault(p.get("product_id"), []).append(_money(float(p.findtext("price/usd"))))
+    for order, product, quantity, sold in items:
+        for rep in reps.get(order, []):
+            for price in prices.get(product, []):
+                if rep in named and quantity is not None and sold is not None:
+                    profit[rep] = profit.get(rep, 0) + (sold - price) * quantity
+    best = min(profit, key=lambda rep: (-profit[rep], rep))
     df = jobs.top_rep_by_profit(spark, sf_dir)
-    assert df.count() == 1
+    assert [tuple(r) for r in df.collect()] == [
+        (best, _max([u[5] for u in named[best]]), _max([u[6] for u in named[best]]), profit[best])]
     assert df.schema["profit"].dataType.simpleString() == "decimal(38,2)"
 
 

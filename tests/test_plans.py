@@ -8,6 +8,8 @@ import io
 from pyspark.sql import functions as F
 
 from lakeworks.jobs import shop, steps
+from lakeworks.plans import orders
+from lakeworks.tables import load
 
 
 def plan_text(df) -> str:
@@ -30,6 +32,11 @@ def test_source_parameter_is_pushed(spark, sf_dir):
     assert "EqualTo(traffic_source,email)" in text
 
 
+def test_folder_of_landed_files_is_pushed(spark, sf_dir):
+    text = plan_text(orders.unify_layout(load(spark, sf_dir, "order_landing"), "tab"))
+    assert "StringStartsWith(file_name,orders/2023/)" in text
+
+
 def test_event_date_filter_prunes_partitions(spark, sf_dir):
     silver = steps.steps_batch_medallion(spark, sf_dir)
     day = silver.select(F.min("p_eventdate")).first()[0]
