@@ -40,14 +40,19 @@ INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code",
 #: Elements that end when another of their kind begins within the same parent.
 SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
-OUTSIDE_TAGS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
-#: Words in class, id or role that mark an element as something beside the article.
+OUTSIDE_TAGS = {"head", "title", "nav", "header", "footer", "aside", "button", "menu", "dialog"}
+#: Words in class, id or role that mark an element as something beside the article, if it doesn't hold most of the content.
 OUTSIDE_LABELS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login",
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
     "recommended", "related", "reply", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
+#: Labels of elements that can hold more text than the article they belong to.
+COMMENT_LABELS = {"comment", "comments", "disqus", "reply", "replies"}
+#: Labelled elements with more than this share of the content text lay out the page and stay; the second is for
+#: comments and for elements beside an article tag.
+LAYOUT_SHARE, BESIDE_SHARE = 0.5, 0.9
 #: Elements that can hold a whole article.
 HOLDERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "center"}
 #: A path is content from this share of the page's mean score on; an element holds the article with this share of its text.
@@ -55,16 +60,20 @@ CONTENT_SHARE, HOLDER_SHARE = 0.2, 0.8
 
 
 class Element:
-    """An open tag with its place in the tree; ``outside`` if it or an ancestor doesn't belong to an article."""
+    """An open tag with its place in the tree; ``outside`` if it or an ancestor doesn't belong to an article.
 
-    __slots__ = ("tag", "parent", "path", "depth", "outside")
+    An element whose labels say so, or a form, is outside only up to the share ``most`` of the content text.
+    """
+
+    __slots__ = ("tag", "parent", "path", "depth", "outside", "most")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, paths: dict[tuple[int, str], int]):
         self.tag, self.parent, self.depth = tag, parent, parent.depth + 1 if parent else 0
         self.path = paths.setdefault((parent.path if parent else -1, tag), len(paths))
         words = {w for m in LABELS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        marked = tag in OUTSIDE_TAGS or (tag not in ("html", "body") and bool(words & OUTSIDE_LABELS))
-        self.outside = marked or (parent is not None and parent.outside)
+        labelled = tag == "form" or (tag not in ("html", "body") and bool(words & OUTSIDE_LABELS))
+        self.most = (BESIDE_SHARE if words & COMMENT_LABELS else LAYOUT_SHARE) if labelled else None
+        self.outside = tag in OUTSIDE_TAGS or (parent is not None and parent.outside)
 
 
 def text_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -122,17 +131,49 @@ def path_scores(blocks: list[tuple[Element, str]]) -> dict[int, float]:
     return fused
 
 
+def content_paths(blocks: list[tuple[Element, str]]) -> set[int]:
+    """The paths whose score reaches a share of the page's mean."""
+    scores = path_scores(blocks)
+    least = CONTENT_SHARE * sum(scores[e.path] * len(t) for e, t in blocks) / sum(len(t) for _, t in blocks)
+    return {path for path, score in scores.items() if score >= least}
+
+
+def leave_out_labelled(elements: list[Element], blocks: list[tuple[Element, str]]) -> None:
+    """Put labelled elements outside, inner ones first, unless they hold most of the content text that is left."""
+    content, held = content_paths(blocks), dict.fromkeys(elements, 0)
+    for e, text in blocks:
+        held[e] += len(text) if e.path in content else 0
+    left = sum(held.values())
+    with_article: set[Element] = set()  # articles, what they hold and what holds them
+    for e in elements:
+        if e.tag == "article" or (e.parent and e.parent in with_article):
+            with_article.add(e)
+    tagged = bool(with_article)
+    for e in reversed(elements):
+        if e in with_article and e.parent:
+            with_article.add(e.parent)
+        beside = tagged and e not in with_article
+        if e.most is not None and held[e] <= (BESIDE_SHARE if beside else e.most) * left:
+            e.outside = True
+            left -= held[e]
+        elif e.parent:
+            held[e.parent] += held[e]
+    for e in elements:
+        e.outside = e.outside or (e.parent is not None and e.parent.outside)
+
+
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, joined by one space; empty if there is none."""
     elements, found = text_blocks(page or "")
     blocks = [b for b in found if not b[0].outside]
+    if blocks and any(e.most is not None for e in elements):
+        leave_out_labelled(elements, blocks)
+        blocks = [b for b in blocks if not b[0].outside]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    mean = sum(scores[e.path] * len(t) for e, t in blocks) / sum(len(t) for _, t in blocks)
-    held = dict.fromkeys(elements, 0)
+    content, held = content_paths(blocks), dict.fromkeys(elements, 0)
     for e, text in blocks:
-        held[e] += len(text) if scores[e.path] >= CONTENT_SHARE * mean else 0
+        held[e] += len(text) if e.path in content else 0
     enough = HOLDER_SHARE * sum(held.values())
     for e in reversed(elements):
         if e.parent:

@@ -43,3 +43,17 @@ def test_odd_pages(spark):
     got = sorted((r.page_id or 0, r.text) for r in extract_main_text(pages).collect())
     assert got == [(0, "a"), (1, ""), (2, ""), (3, ""), (3, "plain < text")]
     assert extract_main_text(pages.filter("page_id = 9")).collect() == []
+
+
+def test_labels_on_wrappers_keep_the_article():
+    paragraphs = "".join(f"<p>{p}</p>" for p in PROSE)
+    want = " ".join(["River floods road", *PROSE])
+    side = "<div class='sidebar'><p>Also read: the mayor, the bridge, the bill.</p></div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='site has-sidebar'", "div class='elementor-widget x'",
+                    "article class='post category-social'", "div class='comments-open'", "form id='aspnetForm'"):
+        tag = wrapper.split()[0]
+        assert main_text(f"<body><{wrapper}><h1>River floods road</h1>{paragraphs}{side}</{tag}>"
+                         f"<div class='footer'>Imprint, terms.</div></body>") == want, wrapper
+    comments = "<p>First! What a story, really, I could not stop reading it.</p>" * 8
+    assert main_text(f"<body><div class='site has-sidebar'><div><h1>River floods road</h1>{paragraphs}</div>"
+                     f"<div id='comments'>{comments}</div></div></body>") == want
