@@ -5,8 +5,10 @@ that path blocks are long and punctuated; menus, link lists and footers have
 paths with short, unpunctuated blocks. For each path, text length and
 punctuation are summed and divided by its blocks, smoothed along the page and
 multiplied; paths above a share of the page's mean are content. The element that
-holds the content text is then taken whole, with its headings and captions but
-without parts that their tag or class marks as something else.
+holds most of the content text is then taken whole, with its headings and captions
+but without parts that their tag or class marks as something else. Elsewhere on
+the page, blocks on paths that are content without smoothing are taken, and
+elements made mostly of them.
 """
 
 from __future__ import annotations
@@ -114,8 +116,8 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     return elements, blocks
 
 
-def path_scores(blocks: list[tuple[Element, str]]) -> dict[int, float]:
-    """For each path, the smoothed and fused ratios of text and punctuation to blocks."""
+def path_scores(blocks: list[tuple[Element, str]]) -> tuple[dict[int, float], dict[int, float]]:
+    """For each path, the fused ratios of text and punctuation to blocks: smoothed along the page, and its own."""
     sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for e, text in blocks:
         total = sums[e.path]
@@ -128,19 +130,20 @@ def path_scores(blocks: list[tuple[Element, str]]) -> dict[int, float]:
     for (e, _), before, own, after in zip(blocks, padded, padded[1:], padded[2:], strict=False):
         length, points = ((a + 2 * b + c) / 4 for a, b, c in zip(before, own, after, strict=True))
         fused[e.path] += length * (points + 0.1) / sums[e.path][2]
-    return fused
+    return fused, {path: length / n * (points / n + 0.1) for path, (length, points, n) in sums.items()}
 
 
-def content_paths(blocks: list[tuple[Element, str]]) -> set[int]:
-    """The paths whose score reaches a share of the page's mean."""
-    scores = path_scores(blocks)
+def content_paths(blocks: list[tuple[Element, str]]) -> tuple[set[int], set[int]]:
+    """The paths whose score reaches a share of the page's mean, and those that do so without their neighbours."""
+    scores, own = path_scores(blocks)
     least = CONTENT_SHARE * sum(scores[e.path] * len(t) for e, t in blocks) / sum(len(t) for _, t in blocks)
-    return {path for path, score in scores.items() if score >= least}
+    content = {path for path, score in scores.items() if score >= least}
+    return content, {path for path in content if own[path] >= least}
 
 
 def leave_out_labelled(elements: list[Element], blocks: list[tuple[Element, str]]) -> None:
     """Put labelled elements outside, inner ones first, unless they hold most of the content text that is left."""
-    content, held = content_paths(blocks), dict.fromkeys(elements, 0)
+    (content, _), held = content_paths(blocks), dict.fromkeys(elements, 0)
     for e, text in blocks:
         held[e] += len(text) if e.path in content else 0
     left = sum(held.values())
@@ -171,22 +174,31 @@ def main_text(page: str | None) -> str:
         blocks = [b for b in blocks if not b[0].outside]
     if not blocks:
         return ""
-    content, held = content_paths(blocks), dict.fromkeys(elements, 0)
+    content, alone = content_paths(blocks)
+    held, sure, size = (dict.fromkeys(elements, 0) for _ in range(3))
     for e, text in blocks:
         held[e] += len(text) if e.path in content else 0
+        sure[e] += len(text) if e.path in alone else 0
+        size[e] += len(text)
     enough = HOLDER_SHARE * sum(held.values())
     for e in reversed(elements):
         if e.parent:
-            held[e.parent] += held[e]
+            for sums in (held, sure, size):
+                sums[e.parent] += sums[e]
     holder = max((e for e in elements if held[e] >= enough and (e.tag in HOLDERS or not e.parent)), key=lambda e: e.depth)
     at = holder
     while at and at.tag != "article":
         at = at.parent
-    inside = {at or holder}
+    top = at or holder
+    around, at = set(), top.parent
+    while at:
+        around.add(at)
+        at = at.parent
+    inside = {top}
     for e in elements:
-        if e.parent in inside:
+        if e.parent in inside or (e not in around and sure[e] and sure[e] >= HOLDER_SHARE * size[e]):
             inside.add(e)
-    return " ".join(t for e, t in blocks if e in inside)
+    return " ".join(t for e, t in blocks if e in inside or e.path in alone)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -57,3 +57,12 @@ def test_labels_on_wrappers_keep_the_article():
     comments = "<p>First! What a story, really, I could not stop reading it.</p>" * 8
     assert main_text(f"<body><div class='site has-sidebar'><div><h1>River floods road</h1>{paragraphs}</div>"
                      f"<div id='comments'>{comments}</div></div></body>") == want
+
+
+def test_content_outside_the_largest_section_is_kept():
+    first, links = "".join(f"<p>{p}</p>" for p in PROSE * 4), "".join(f"<li><a href='{k}'>Link {k}</a></li>" for k in range(30))
+    second = f"<h2>Later</h2><p>{PROSE[0]}</p><p>{PROSE[1]}</p>"
+    want = " ".join(["River floods road", *PROSE * 4, "Later", *PROSE[:2]])
+    for tag in ("section", "article", "div"):
+        assert main_text(f"<body><div><ul>{links}</ul></div><main><{tag}><h2>River floods road</h2>{first}</{tag}>"
+                         f"<{tag}>{second}</{tag}></main></body>") == want
