@@ -25,8 +25,8 @@ from lakeworks.tables import load
 
 #: Splits a text into words that are encoded separately. White space is Unicode's.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Encoded words that a task remembers; it begins anew beyond them.
-KNOWN_WORDS = 500_000
+#: Encoded words that a task remembers; it begins anew beyond them. Words that one query encodes.
+KNOWN_WORDS, QUERY_WORDS = 500_000, 200_000
 #: Bytes of text that one query decodes, about, and documents that are encoded together.
 BATCH_BYTES, BATCH_DOCS = 2_000_000, 500
 
@@ -77,10 +77,8 @@ class Codec:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows")
         self.db.unregister("rows")
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words and remember their ids."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of distinct words."""
         data = [w.encode() for w in words]
         first = [[self.ranks[d]] if d in self.ranks else [self.ranks[d[k:k + 1]] for k in range(len(d))] for d in data]
         self.db.register("fresh", pa.table([pa.array(range(len(words)), pa.int32()), pa.array(first, pa.list_(pa.int32()))],
@@ -89,21 +87,24 @@ class Codec:
         self.db.unregister("fresh")
         ids = found["ids"].combine_chunks()
         flat, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), np.cumsum(ids.value_lengths().to_numpy()) * 4
-        start = 0
+        encoded, start = {}, 0
         for word, end in zip(found["word"].to_pylist(), ends.tolist(), strict=True):
-            self.known[words[word]] = flat[start:end]
+            encoded[words[word]] = flat[start:end]
             start = end
+        return encoded
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [SPLIT.findall(t) for t in texts]
         distinct = {w for words in split for w in words}
         fresh = [w for w in distinct if w not in self.known]
-        if fresh:
-            self.learn(fresh)
-            if missing := [w for w in distinct if w not in self.known]:
-                self.learn(missing)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = self.known
+        if len(ids) + len(fresh) > KNOWN_WORDS:  # these texts keep the words they need, however many
+            ids = {w: ids[w] for w in distinct if w in ids}
+            self.known = ids if len(distinct) <= KNOWN_WORDS else {}
+        for k in range(0, len(fresh), QUERY_WORDS):
+            ids.update(self.encode_words(fresh[k:k + QUERY_WORDS]))
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that ids stand for."""

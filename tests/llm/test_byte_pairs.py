@@ -45,6 +45,15 @@ def test_words_are_learned_anew_when_memory_is_full(ranks, monkeypatch):
         assert codec.decode(codec.encode(texts[k:k + 12])) == [t.encode() for t in texts[k:k + 12]]
 
 
+def test_texts_with_more_words_than_memory_holds(ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 40)
+    codec = byte_pairs.Codec(ranks)
+    texts = [f"alpha{k} beta{k % 7}" for k in range(60)]
+    for part in (texts[:10], texts, texts[5:15]):
+        assert codec.decode(codec.encode(part)) == [t.encode() for t in part]
+        assert len(codec.known) <= 40
+
+
 def test_documents(spark, ranks):
     rows = [(1, "Hello world", 5), (2, None, 5), (None, "x", 5), (1, "Hello world", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
