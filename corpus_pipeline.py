@@ -47,9 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token counts and digests of the documents' ids and of the text decoded from them."""
+    """Each document's token ids, their number, and digests of the ids and of the text decoded from them.
+
+    ``ids`` are little-endian unsigned 32-bit integers, in one binary value for each document.
+    """
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_pairs.token_digests(docs, ranks)
+    return byte_pairs.token_digests(docs, ranks, with_ids=True)
 
 
 STAGES = [

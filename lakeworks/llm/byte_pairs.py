@@ -153,10 +153,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             .mapInArrow(batches, "doc_id long, ids binary, decoded binary"))
 
 
-def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Number of tokens and digests of the ids and of the decoded bytes, for each row of ``docs``."""
+def token_digests(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool = False) -> DataFrame:
+    """Number of tokens and digests of the ids and of the decoded bytes, for each row of ``docs``; ``ids`` too if asked for."""
     return encode_documents(docs, ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id", *(["ids"] if with_ids else []), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
