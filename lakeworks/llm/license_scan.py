@@ -1,12 +1,13 @@
 """Licence texts in documents by an exact set-similarity join.
 
-A text block (a line) matches a template if it holds a given share of the
-template's distinct words. The template's words are put in the order of their
-frequency over all blocks, rarest first. A match can miss only a few words, so
-it must hold one of the template's first words (prefix filter), at least as many
-words as the match needs (length filter), and its first common word must stand
-early enough in the template (positional filter). Only blocks and templates that
-pass are compared in full. Well-known licence names are also looked up as
+A text matches a template if a stretch of it, little longer than the template,
+holds a given share of the template's distinct words. Line breaks and comment marks don't matter. The
+template's words are put in the order of their frequency over all documents,
+rarest first. A match can miss only a few words, so the document must hold one
+of the template's first words (prefix filter), at least as many words as the
+match needs (length filter), and its first common word must stand early enough
+in the template (positional filter). Only documents and templates that pass are
+compared stretch by stretch. Well-known licence names are also looked up as
 phrases over the whole text.
 """
 
@@ -17,7 +18,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm.groups import cut_lineage
 from lakeworks.tables import load
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,6 +44,9 @@ TEMPLATES = [
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
+#: Length of the stretches that are compared, in lengths of the template.
+REACH = 1.5
+
 
 def word_list(text: Column) -> Column:
     """The words of a text, A-Z in lower case; none for null."""
@@ -58,21 +61,22 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.filter(numbered, lambda i: i.isNotNull())
 
 
-def template_index(spark: SparkSession, templates: list[tuple[str, str]], blocks: DataFrame, share: float) -> DataFrame:
-    """Each template under its first words in the global order: ``token``, ``place``, ``label``, ``words``, ``need``.
+def template_index(spark: SparkSession, templates: list[tuple[str, str]], tokens: DataFrame, share: float) -> DataFrame:
+    """Each template under its first words in the global order, with what a match must hold.
 
-    ``need`` is how many of the template's distinct words a match must hold. A
-    template is filed under so many of its rarest words that no match misses all of them.
+    Columns are ``token``, ``place``, ``label``, ``words``, ``need`` (how many of
+    the template's distinct words) and ``reach`` (words of a stretch). A template is filed under so many of its rarest words that no
+    match misses all of them. ``tokens`` has each document's distinct words.
     """
-    frequency = blocks.select(F.explode("held").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("blocks"))
-    rows = [(n, label, sorted(set(text.split()))) for n, (label, text) in enumerate(templates)]
+    frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("docs"))
+    rows = [(n, label, sorted(set(text.split())), math.ceil(len(text.split()) * REACH)) for n, (label, text) in enumerate(templates)]
     listed = spark.range(1).select(F.inline(F.array(*(F.struct(
         F.lit(n).alias("template"), F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"),
-        F.lit(needed(len(words), share)).alias("need")) for n, label, words in rows))))
-    by_rarity = Window.partitionBy("template").orderBy(F.coalesce("blocks", F.lit(0)), "token")
+        F.lit(needed(len(words), share)).alias("need"), F.lit(reach).alias("reach")) for n, label, words, reach in rows))))
+    by_rarity = Window.partitionBy("template").orderBy(F.coalesce("docs", F.lit(0)), "token")
     return (listed.withColumn("token", F.explode("words")).join(frequency, "token", "left")
             .withColumn("place", F.row_number().over(by_rarity))
-            .filter(F.col("place") <= F.size("words") - F.col("need") + 1).drop("blocks"))
+            .filter(F.col("place") <= F.size("words") - F.col("need") + 1).drop("docs"))
 
 
 def needed(words: int, share: float) -> int:
@@ -80,23 +84,33 @@ def needed(words: int, share: float) -> int:
     return math.ceil(words * share - 1e-9)
 
 
+def most_common(text_words: str) -> Column:
+    """The most distinct words of the template that a stretch holds."""
+    def common(word: Column, place: Column) -> Column:
+        stretch = F.slice(text_words, place + 1, F.col("reach"))
+        held = F.size(F.array_intersect(stretch, "words"))
+        return F.when(F.array_contains("words", word), F.when(held >= F.col("need"), held))
+
+    return F.array_max(F.transform(text_words, common))
+
+
 def template_matches(docs: DataFrame, templates: list[tuple[str, str]], share: float) -> DataFrame:
-    """``key``, ``matched`` (labels) and ``containment`` (the largest) of documents with a block that matches a template.
+    """``key``, ``matched`` (labels) and ``containment`` (the largest) of documents that match a template.
 
     ``docs`` has ``key`` and ``text``; rows with equal keys must have equal texts.
     """
-    spark = docs.sparkSession
     vocabulary = sorted({w for _, text in templates for w in text.split()})
-    least = min(needed(len(set(text.split())), share) for _, text in templates)
-    lines = docs.select("key", F.explode(F.split("text", "[\n\r]+")).alias("line"))
-    held = F.array_intersect(word_list(F.col("line")), F.array(*map(F.lit, vocabulary)))
-    blocks = cut_lineage(lines.select("key", held.alias("held")).filter(F.size("held") >= least))
-    index = template_index(spark, templates, blocks, share)
-    candidates = (blocks.withColumn("token", F.explode("held")).join(F.broadcast(index), "token")
-                  .filter(F.least(F.size("held"), F.size("words") - F.col("place") + 1) >= F.col("need")))
-    common = F.size(F.array_intersect("held", "words"))
-    return (candidates.filter(common >= F.col("need")).groupBy("key")
-            .agg(F.collect_set("label").alias("matched"), F.max(common / F.size("words")).alias("containment")))
+    held = docs.select("key", "text", F.array_intersect(word_list(F.col("text")), F.array(*map(F.lit, vocabulary))).alias("held"))
+    # The outer form keeps Spark from listing the words a second time to filter out texts without any.
+    tokens = held.withColumn("token", F.explode_outer("held"))
+    index = template_index(docs.sparkSession, templates, tokens, share)
+    candidates = (tokens.join(F.broadcast(index), "token")
+                  .filter(F.least(F.size("held"), F.size("words") - F.col("place") + 1) >= F.col("need"))
+                  .filter(F.size(F.array_intersect("held", "words")) >= F.col("need")))
+    compared = (candidates.withColumn("text_words", word_list(F.col("text")))
+                .select("key", "label", (most_common("text_words") / F.size("words")).alias("part")))
+    return (compared.filter("part is not null").groupBy("key")
+            .agg(F.collect_set("label").alias("matched"), F.max("part").alias("containment")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str], templates: list[tuple[str, str]], share: float = 0.8) -> DataFrame:
@@ -105,8 +119,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str], templates: list[tupl
     Returns ``doc_id``, ``n_words``, the number of places where a phrase stands
     (``n_base``) with the first and last of them, the phrases' labels, all
     labels, and ``score``: 1 if a phrase stands in the text, else the largest
-    share of a template's words that a line holds, if it reaches ``share``, else
-    0. Null texts have no words. Label columns are empty strings if nothing is
+    share of a template's words that a stretch holds, if it matches, else 0. Null texts have no words. Label columns are empty strings if nothing is
     found. Templates and phrases are few and are sent to every task.
     """
     key = F.concat_ws(" ", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))

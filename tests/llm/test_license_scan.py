@@ -1,4 +1,4 @@
-"""Licence scan against a plain loop over words, lines and templates."""
+"""Licence scan against a plain loop over words, stretches and templates."""
 
 from __future__ import annotations
 
@@ -16,9 +16,11 @@ def plain(text, share):
     words = words_of(text)
     places = [(i, label) for p, label in scan.PHRASES.items() for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
     best, labels = 0.0, {label for _, label in places}
-    for line in re.split("[\n\r]+", text or ""):
-        for label, template in scan.TEMPLATES:
-            part = len(set(words_of(line)) & set(template.split())) / len(set(template.split()))
+    for label, template in scan.TEMPLATES:
+        reach, wanted = -(-len(template.split()) * 3 // 2), set(template.split())
+        for k in range(len(words)):
+            stretch = words[k:k + reach]
+            part = len(set(stretch) & wanted) / len(wanted)
             if part >= share - 1e-9:
                 best, labels = max(best, part), labels | {label}
     at = [i for i, _ in places]
@@ -45,6 +47,18 @@ def test_scan_matches_plain_loop(spark):
     assert scan.scan_licenses(docs.filter("doc_id = -1"), scan.PHRASES, scan.TEMPLATES).collect() == []
 
 
+def test_wrapped_texts(spark):
+    want = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of": "mpl-2.0",
+        "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy\n# of this software and": "mit",
+        "Licensed under the Apache License,\r\nVersion 2.0 (the License)": "apache,apache-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan.scan_licenses(docs, scan.PHRASES, scan.TEMPLATES).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
 def test_main_path_runs_in_the_engine(spark, small_dir):
     plan = scan.document_licenses(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
