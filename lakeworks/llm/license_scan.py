@@ -1,7 +1,8 @@
 """Licence texts in documents by an exact set-similarity join.
 
 A text matches a template if a stretch of it, little longer than the template,
-holds a given share of the template's distinct words. Line breaks and comment marks don't matter. The
+holds a given share of the template's distinct words and the phrases that tell
+the licence from similar ones. Line breaks and comment marks don't matter. The
 template's words are put in the order of their frequency over all documents,
 rarest first. A match can miss only a few words, so the document must hold one
 of the template's first words (prefix filter), at least as many words as the
@@ -44,6 +45,9 @@ TEMPLATES = [
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
+#: A template with one of these phrases matches only where the phrase stands: without it, the text states another licence.
+DECIDING = ["2 0", "apache license", "attribution sharealike", "by nc", "gnu general public license",
+            "mozilla public license", "under the mit", "version 3"]
 #: Length of the stretches that are compared, in lengths of the template.
 REACH = 1.5
 
@@ -65,14 +69,17 @@ def template_index(spark: SparkSession, templates: list[tuple[str, str]], tokens
     """Each template under its first words in the global order, with what a match must hold.
 
     Columns are ``token``, ``place``, ``label``, ``words``, ``need`` (how many of
-    the template's distinct words) and ``reach`` (words of a stretch). A template is filed under so many of its rarest words that no
+    the template's distinct words), ``deciding`` (phrases) and ``reach`` (words of
+    a stretch). A template is filed under so many of its rarest words that no
     match misses all of them. ``tokens`` has each document's distinct words.
     """
     frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("docs"))
-    rows = [(n, label, sorted(set(text.split())), math.ceil(len(text.split()) * REACH)) for n, (label, text) in enumerate(templates)]
+    rows = [(n, label, sorted(set(text.split())), [f" {p} " for p in DECIDING if f" {p} " in f" {text} "],
+             math.ceil(len(text.split()) * REACH)) for n, (label, text) in enumerate(templates)]
     listed = spark.range(1).select(F.inline(F.array(*(F.struct(
         F.lit(n).alias("template"), F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"),
-        F.lit(needed(len(words), share)).alias("need"), F.lit(reach).alias("reach")) for n, label, words, reach in rows))))
+        F.lit(needed(len(words), share)).alias("need"), F.array(*map(F.lit, deciding)).cast("array<string>").alias("deciding"),
+        F.lit(reach).alias("reach")) for n, label, words, deciding, reach in rows))))
     by_rarity = Window.partitionBy("template").orderBy(F.coalesce("docs", F.lit(0)), "token")
     return (listed.withColumn("token", F.explode("words")).join(frequency, "token", "left")
             .withColumn("place", F.row_number().over(by_rarity))
@@ -85,11 +92,13 @@ def needed(words: int, share: float) -> int:
 
 
 def most_common(text_words: str) -> Column:
-    """The most distinct words of the template that a stretch holds."""
+    """The most distinct words of the template that a stretch with all deciding phrases holds."""
     def common(word: Column, place: Column) -> Column:
         stretch = F.slice(text_words, place + 1, F.col("reach"))
         held = F.size(F.array_intersect(stretch, "words"))
-        return F.when(F.array_contains("words", word), F.when(held >= F.col("need"), held))
+        joined = F.concat_ws(" ", F.lit(""), stretch, F.lit(""))
+        return F.when(F.array_contains("words", word), F.when(
+            held >= F.col("need"), F.when(F.forall("deciding", lambda p: F.contains(joined, p)), held)))
 
     return F.array_max(F.transform(text_words, common))
 

@@ -17,11 +17,12 @@ def plain(text, share):
     places = [(i, label) for p, label in scan.PHRASES.items() for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
     best, labels = 0.0, {label for _, label in places}
     for label, template in scan.TEMPLATES:
+        deciding = [f" {p} " for p in scan.DECIDING if f" {p} " in f" {template} "]
         reach, wanted = -(-len(template.split()) * 3 // 2), set(template.split())
         for k in range(len(words)):
             stretch = words[k:k + reach]
             part = len(set(stretch) & wanted) / len(wanted)
-            if part >= share - 1e-9:
+            if part >= share - 1e-9 and all(p in f" {' '.join(stretch)} " for p in deciding):
                 best, labels = max(best, part), labels | {label}
     at = [i for i, _ in places]
     return (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places})),
@@ -47,12 +48,21 @@ def test_scan_matches_plain_loop(spark):
     assert scan.scan_licenses(docs.filter("doc_id = -1"), scan.PHRASES, scan.TEMPLATES).collect() == []
 
 
-def test_wrapped_texts(spark):
+def test_wrapped_texts_and_near_misses(spark):
+    scattered = "The band released it " + "and then some more words came " * 5 + "under a license. The end, by MIT."
     want = {
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
         "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of": "mpl-2.0",
         "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy\n# of this software and": "mit",
         "Licensed under the Apache License,\r\nVersion 2.0 (the License)": "apache,apache-2.0",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Released under the Apache License": "apache",
+        "Licensed under the Apache License, Version 1.0": "apache",
+        "This work is licensed under the GNU General Public License version 2": "gpl",
+        "This work is licensed under the GNU Lesser General Public License version 3": "",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "",
+        scattered: "",
     }
     docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in scan.scan_licenses(docs, scan.PHRASES, scan.TEMPLATES).collect()}
