@@ -28,10 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest doc_id of each group of near duplicates, and all that resemble no other.
+
+    Rows are told apart by doc_id and text, so different texts under one doc_id
+    and texts without a doc_id stay; the latter only if no text of their group has one.
+    """
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+             .join(named.select("_row", "doc_id").distinct(), "_row")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return named.join(first, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
