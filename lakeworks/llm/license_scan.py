@@ -104,9 +104,9 @@ def most_common(text_words: str) -> Column:
 
 
 def template_matches(docs: DataFrame, templates: list[tuple[str, str]], share: float) -> DataFrame:
-    """``key``, ``matched`` (labels) and ``containment`` (the largest) of documents that match a template.
+    """``key``, ``matched`` (labels) and ``containment`` (the largest) of documents that may match a template.
 
-    ``docs`` has ``key`` and ``text``; rows with equal keys must have equal texts.
+    Those that don't have no labels and a null. ``docs`` has ``key`` and ``text``; rows with equal keys must have equal texts.
     """
     vocabulary = sorted({w for _, text in templates for w in text.split()})
     held = docs.select("key", "text", F.array_intersect(word_list(F.col("text")), F.array(*map(F.lit, vocabulary))).alias("held"))
@@ -118,8 +118,9 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], share: f
                   .filter(F.size(F.array_intersect("held", "words")) >= F.col("need")))
     compared = (candidates.withColumn("text_words", word_list(F.col("text")))
                 .select("key", "label", (most_common("text_words") / F.size("words")).alias("part")))
-    return (compared.filter("part is not null").groupBy("key")
-            .agg(F.collect_set("label").alias("matched"), F.max("part").alias("containment")))
+    # Nulls are left to the sums: a filter on them would compare every stretch again.
+    return compared.groupBy("key").agg(F.collect_set(F.when(F.col("part").isNotNull(), F.col("label"))).alias("matched"),
+                                       F.max("part").alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str], templates: list[tuple[str, str]], share: float = 0.8) -> DataFrame:
