@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeworks.llm.groups import cut_lineage, gather_units, group_starts, meeting_units, whole_groups
+from lakeworks.session import run_folder
+from lakeworks.sources.store import delete_path
 from lakeworks.tables import load
 
 #: Words of a group whose hash may become a key.
@@ -177,11 +179,26 @@ def reference_words(docs: DataFrame, forms: DataFrame, window: int) -> DataFrame
 
     wanted = forms.groupBy(F.col("place.row").alias("_row")).agg(F.collect_list(F.struct(
         "key", "digest", "owner", "place.begin", "windows")).alias("cuts"))
-    texts = docs.select("_row", F.col("text").cast("binary")).dropDuplicates(["_row"])
-    return texts.join(wanted, "_row").select("text", "cuts").mapInArrow(
+    texts = docs.select("_row", F.col("text").cast("binary"))
+    return texts.join(wanted, "_row").dropDuplicates(["_row"]).select("text", "cuts").mapInArrow(
         batches, "key long, digest long, owner long, words binary")
 
 
+def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
+    """Stretches of all documents under keys that at least two documents have.
+
+    Most stretches share their key with no other document. They are written once,
+    as compact columns, and go as soon as the shared ones are picked out.
+    """
+    path = run_folder(docs.sparkSession, "stretches")
+    cut_documents(docs, window).write.parquet(path)
+    cuts = docs.sparkSession.read.parquet(path)
+    keys = cuts.groupBy("key").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).filter("_low < _high")
+    shared = cut_lineage(cuts.join(keys.select("key"), "key"))
+    delete_path(docs.sparkSession, path)
+    return shared
+
+
 def known_windows(references: DataFrame, window: int) -> DataFrame:
     """For each stretch (key, digest), the ``known`` runs (begin, end) of windows that an earlier document than its first one has."""
     by = ["key", "unit_a", "unit_b"]
@@ -214,12 +231,10 @@ def known_windows(references: DataFrame, window: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``_row`` and ``spans`` (begin, end in words) of documents with windows that an earlier document has."""
-    cuts = cut_lineage(cut_documents(docs, window))
-    forms = cuts.groupBy("key", "digest").agg(
+    cuts = shared_stretches(docs, window)
+    forms = cut_lineage(cuts.groupBy("key", "digest").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("windows").alias("windows"),
-        F.min_by(F.struct("row", "begin"), F.struct("doc_id", "row", "begin")).alias("place"))
-    shared = forms.groupBy("key").agg(F.min("owner").alias("_low"), F.max("last").alias("_high")).filter("_low < _high")
-    forms = cut_lineage(forms.join(shared.select("key"), "key"))
+        F.min_by(F.struct("row", "begin"), F.struct("doc_id", "row", "begin")).alias("place")))
     known = known_windows(reference_words(docs, forms, window), window)
     informed = (forms.join(known, ["key", "digest"], "left").filter("last > owner or known is not null")
                 .select("key", "digest", "owner", "known"))
