@@ -25,18 +25,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def meeting_units(rows: DataFrame, keys: list[str], member: Column, chunk_rows: int,
-                  alone: bool = False) -> DataFrame:
+def meeting_units(rows: DataFrame, keys: list[str], member: Column, chunk_rows: int) -> DataFrame:
     """Copies of ``rows`` arranged so that any two rows with equal ``keys`` share a unit.
 
     A unit is one value of (*keys, unit_a, unit_b) and holds about
     ``2 * chunk_rows`` rows at most. ``chunk`` says which of the unit's two
     chunks a row is in: pairs inside one chunk belong to the unit where
     unit_a = unit_b, others to the only unit that holds both chunks. Rows that are
-    alone under their key meet nobody and are left out unless ``alone`` is true. ``member`` deals rows
-    to chunks and must differ between most rows.
+    alone under their key meet nobody and are left out. ``member`` deals rows to
+    chunks and must differ between most rows.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > (0 if alone else 1))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     parts = F.ceil(F.col("_n") / chunk_rows)
     return (rows.join(sizes, keys)
             .withColumn("chunk", F.pmod(F.xxhash64(member), parts).cast("int"))

@@ -223,7 +223,7 @@ def known_windows(references: DataFrame, window: int) -> DataFrame:
                 ("key", pa.int64()), ("digest", pa.int64()),
                 ("known", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))]))
 
-    units = meeting_units(references, ["key"], F.col("digest"), SHARD_STRETCHES, alone=True)
+    units = meeting_units(references, ["key"], F.col("digest"), SHARD_STRETCHES)
     found = gather_units(units, ["key"], ["owner", "digest"]).mapInArrow(
         batches, "key long, digest long, known array<struct<begin: long, end: long>>")
     return found.groupBy("key", "digest").agg(F.flatten(F.collect_list("known")).alias("known"))
@@ -235,7 +235,9 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     forms = cut_lineage(cuts.groupBy("key", "digest").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("windows").alias("windows"),
         F.min_by(F.struct("row", "begin"), F.struct("doc_id", "row", "begin")).alias("place")))
-    known = known_windows(reference_words(docs, forms, window), window)
+    # Under a key with one form, only whole copies of it can repeat.
+    mixed = forms.groupBy("key").agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
+    known = known_windows(reference_words(docs, forms.join(mixed.select("key"), "key"), window), window)
     informed = (forms.join(known, ["key", "digest"], "left").filter("last > owner or known is not null")
                 .select("key", "digest", "owner", "known"))
     # Later copies of a stretch are known whole: its first document has all of it.
