@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.quality import keyed_difference
 from lakeworks.plans import heart as plan
 from lakeworks.session import run_folder, use_utc
 from lakeworks.sources.store import FolderTable
@@ -144,6 +145,25 @@ UNION ALL SELECT device_id, 'max_heartrate', max_heartrate FROM s
 """
 
 
+def heart_repair_effect(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Device statistics that the repair of negative readings changes by more than ``tolerance``."""
+    before = plan.unpivot_stats(plan.device_stats(_silver(spark, tables_dir)))
+    return keyed_difference(before, unpivot_device_stats(spark, tables_dir), ["device_id", "statistic"], "value", tolerance)
+
+
+HEART_REPAIR_EFFECT_SQL = f"""
+WITH a AS ({UNPIVOT_DEVICE_STATS_SQL}),
+s AS (SELECT device_id, avg(heartrate) AS mean_heartrate, stddev_samp(heartrate) AS std_heartrate, max(heartrate) AS max_heartrate
+      FROM ({HEART_SILVER_SQL}) GROUP BY device_id),
+b AS (SELECT device_id, 'mean_heartrate' AS statistic, mean_heartrate AS value FROM s
+      UNION ALL SELECT device_id, 'std_heartrate', std_heartrate FROM s
+      UNION ALL SELECT device_id, 'max_heartrate', max_heartrate FROM s)
+SELECT device_id, statistic, b.value AS before_value, a.value AS after_value
+FROM b FULL JOIN a USING (device_id, statistic)
+WHERE (b.value IS NULL) <> (a.value IS NULL) OR abs(b.value - a.value) > 0.01
+"""
+
+
 def heart_backfill_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the re-delivered files into bronze (only payloads it lacks) and on into silver."""
     lines = _lines(spark, tables_dir)
@@ -190,6 +210,13 @@ def heart_stream_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.bronze.read().select(*plan.BRONZE_COLUMNS)
 
 
+def heart_bronze_state_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze with each payload once, from a stream that remembers payloads in its state and never reads bronze."""
+    s = _streams(spark, tables_dir, "heart_bronze_state_dedup")
+    io.run_to_end(s.start_bronze(io.read_table_stream(spark, tables_dir, "heart_lines"), dedup="state"))
+    return s.read_bronze()
+
+
 def heart_stream_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "heart_stream_running_count")
     name = "heart_bronze_rows_" + root.rsplit("-", 1)[-1]

@@ -110,20 +110,22 @@ def load_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _save(spark, plan.product_catalog(xml), "load_product_catalog", "products")
 
 
-def _written_unified(spark, tables_dir, job):
+def _written_unified(spark, tables_dir, job, more_lines=None):
     """The unified batch rows written once to the run folder and read back, so the
     several extracts built from them parse the landed lines only once."""
     path = f"{run_folder(spark, job)}/orders_raw"
     write_parquet(_unified(spark, tables_dir), path, mode="overwrite")
+    if more_lines is not None:
+        write_parquet(plan.unify_all(more_lines), path)
     return spark.read.parquet(path)
 
 
-def _star(spark, tables_dir, job="order_star"):
+def _star(spark, tables_dir, job="order_star", late=False):
+    """Line items, orders, reps and products; with ``late`` also from order files that arrived late."""
     lines = _lines(spark, tables_dir)
-    unified = _written_unified(spark, tables_dir, job)
+    unified = _written_unified(spark, tables_dir, job, load(spark, tables_dir, "late_order_landing") if late else None)
     streamed = plan.stream_order_lines(lines)
-    facts = plan.order_facts(unified)
-    orders = plan.orders_table(facts, plan.conform_stream_orders(streamed))
+    orders = plan.orders_table(plan.order_facts(unified), streamed)
     items = plan.line_items(unified).unionByName(plan.conform_stream_line_items(streamed))
     reps = plan.rep_dimension(unified)
     products = plan.product_catalog(load(spark, tables_dir, "product_xml"))
@@ -133,8 +135,7 @@ def _star(spark, tables_dir, job="order_star"):
 def orders_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     facts = plan.order_facts(plan.unify_all(lines))
-    orders = plan.orders_table(facts, plan.conform_stream_orders(plan.stream_order_lines(lines)))
-    return plan.orders_by_state(orders)
+    return plan.orders_by_state(plan.orders_table(facts, plan.stream_order_lines(lines)))
 
 
 def top_rep_by_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +146,16 @@ def sale_price_stats(spark: SparkSession, tables_dir: str, color: str = "green",
     return plan.sale_price_stats(*_star(spark, tables_dir, "sale_price_stats"), color=color, state=state)
 
 
+def check_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product adjustments out of bounds, and orders and line items whose rep, order or product is missing."""
+    items, orders, reps, products = _star(spark, tables_dir, "check_star_schema", late=True)
+    return quality.rule_report(
+        quality.within(products, {"products.color_adj": (1.0, 1.1), "products.size_adj": (0.9, 1.0)}),
+        quality.refers_to("orders.sales_rep_id", orders, reps),
+        quality.refers_to("line_items.order_id", items, orders),
+        quality.refers_to("line_items.product_id", items, products))
+
+
 def convert_orders_to_parquet(spark: SparkSession, tables_dir: str, low: str = "2023-03-31",
                               high: str = "2023-06-30") -> DataFrame:
     """Copy tab-separated order rows submitted in (low, high] to Parquet and read them back."""

@@ -7,6 +7,8 @@ one scan per column and rule.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -46,6 +48,35 @@ def length_rules(df: DataFrame, rules: dict[str, list[int]]) -> DataFrame:
     return _rows(df.agg(*aggs), per).withColumn("passed", F.col("violations") == 0)
 
 
+def within(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """Per column, given as ``table.column``: values that are not null (``checked``), and those outside its bounds."""
+    aggs = []
+    for i, (rule, (low, high)) in enumerate(bounds.items()):
+        value = F.col(rule.split(".")[-1])
+        aggs += [F.count(value).alias(f"c{i}"), F.count_if(~value.between(low, high)).alias(f"v{i}")]
+    return df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"c{i}").alias("checked"), F.col(f"v{i}").alias("violations"))
+        for i, rule in enumerate(bounds)])))
+
+
+def refers_to(rule: str, df: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows whose value in the column ``rule`` names, as ``table.column``, is missing from the same column of ``known``.
+
+    Rows are counted by value first, so a frequent value is one row of the join.
+    """
+    column = rule.split(".")[-1]
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.join(known.select(column, F.lit(True).alias("_known")).distinct(), column, "left")
+    return found.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("checked"),
+                     F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), F.lit(0)).alias("violations")).select(
+        F.lit(rule).alias("rule"), "checked", "violations")
+
+
+def rule_report(*checks: DataFrame) -> DataFrame:
+    """Results of several checks, each row with whether it ``passed``."""
+    return reduce(DataFrame.unionByName, checks).withColumn("passed", F.col("violations") == 0)
+
+
 def column_contract(df: DataFrame, expected: list[tuple[str, DataType]]) -> DataFrame:
     """Per expected column: present, of the expected type, and its null count (null when absent)."""
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -104,6 +135,14 @@ def table_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     ).drop("_x")
 
 
+def keyed_difference(before: DataFrame, after: DataFrame, keys: list[str], value: str, tolerance: float) -> DataFrame:
+    """Keys whose ``value`` differs between two tables by more than ``tolerance``, or is null or missing in one of them only."""
+    old, new = F.col("before_value"), F.col("after_value")
+    both = before.select(*keys, F.col(value).alias("before_value")).join(
+        after.select(*keys, F.col(value).alias("after_value")), keys, "full_outer")
+    return both.filter((old.isNull() != new.isNull()) | (F.abs(old - new) > tolerance))
+
+
 def completeness(readings: DataFrame, key: str, time_col: str, step_seconds: int = 3600) -> DataFrame:
     """Readings per key against the number of steps its readings span."""
     agg = readings.groupBy(key).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from lakeworks.functions.time import from_seconds
+from lakeworks.operators.dedup import one_per_key_by
 from lakeworks.sources.landed import (clean_fields, cut_fixed_width, parse_json_lines,
                                       split_quoted_csv, split_tabbed)
 from lakeworks.sources.xml import parse_xml_elements
@@ -238,12 +239,19 @@ def stream_order_lines(lines: DataFrame) -> DataFrame:
     """Landed JSON order lines parsed with the declared schema (batch form of the stream)."""
     return parse_json_lines(
         lines.filter(in_files(STREAM_FILES)).withColumnRenamed("file_name", "ingest_file_name"),
-        ORDER_JSON_SCHEMA, keep=["ingest_file_name"],
+        ORDER_JSON_SCHEMA, keep=["ingest_file_name", "line_no"],
     )
 
 
-def orders_table(facts: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Batch orders plus streamed orders whose id the batch does not hold."""
+def first_lines(orders: DataFrame, arrival: Column) -> DataFrame:
+    """Of parsed JSON orders with one id the first to arrive; orders without an id all stay."""
+    firsts = one_per_key_by(orders.filter("orderId is not null"), ["orderId"], arrival, largest=False)
+    return firsts.unionByName(orders.filter("orderId is null"))
+
+
+def orders_table(facts: DataFrame, streamed_lines: DataFrame) -> DataFrame:
+    """Batch orders plus the first line of each streamed order whose id the batch does not hold."""
+    streamed = conform_stream_orders(first_lines(streamed_lines, F.struct("ingest_file_name", "line_no")))
     new = streamed.join(facts.select("order_id"), "order_id", "left_anti")
     return facts.select(*ORDER_COLUMNS).unionByName(new.select(*ORDER_COLUMNS))
 
@@ -277,6 +285,17 @@ def top_rep_by_profit(items: DataFrame, orders: DataFrame, reps: DataFrame, prod
     ).limit(1)
 
 
+def joined_star(items: DataFrame, orders: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line item that finds its order, the order's rep and its product; repeated ones are kept."""
+    return (
+        items.join(orders.select("order_id", "submitted_at", "customer_id", "sales_rep_id", "shipping_address_state"), "order_id")
+        .join(reps.select("sales_rep_id", "_error_ssn_format"), "sales_rep_id")
+        .join(products.select("product_id", "color", "price"), "product_id")
+        .select("order_id", "submitted_at", "customer_id", "sales_rep_id", "_error_ssn_format", "shipping_address_state",
+                "product_id", "color", "price", "product_quantity", "product_sold_price")
+    )
+
+
 def sale_price_stats(items: DataFrame, orders: DataFrame, reps: DataFrame, products: DataFrame,
                      color: str, state: str) -> DataFrame:
     """Average, minimum and maximum sold price of one colour shipped to one state by flagged reps."""

@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeworks.functions.text import clean_text
 
+TEXT_LINES = StructType([StructField("value", StringType())])
+
 
 def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Lines of every text file under ``path`` (sub-folders included) as (file_name, line).
@@ -26,13 +28,14 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     through one task whole. Positions within a file are not kept; readers
     of header layouts then drop a header by its text.
     """
-    schema = StructType([StructField("value", StringType())])
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").text(path)
-    base = root or path
-    base = base.split("://", 1)[1] if "://" in base else base.split(":", 1)[-1]
-    base = "/" + base.strip("/") + "/"
-    rel = F.element_at(F.split(F.col("_metadata.file_path"), re.escape(base)), -1)
-    return df.select(rel.alias("file_name"), F.col("value").alias("line"))
+    df = spark.read.schema(TEXT_LINES).option("recursiveFileLookup", "true").text(path)
+    return df.select(name_below(root or path).alias("file_name"), F.col("value").alias("line"))
+
+
+def name_below(root: str) -> Column:
+    """The path below ``root`` of the file that a row was read from."""
+    base = root.split("://", 1)[1] if "://" in root else root.split(":", 1)[-1]
+    return F.element_at(F.split(F.col("_metadata.file_path"), re.escape("/" + base.strip("/") + "/")), -1)
 
 
 def cut_fixed_width(lines: DataFrame, layout: list[tuple[str, int, int]], line_col: str = "line",

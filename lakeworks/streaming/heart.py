@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from lakeworks.operators.schema import check_append
 from lakeworks.plans import heart as plan
-from lakeworks.sources.store import FolderTable, folder_names
+from lakeworks.sources.store import FolderTable, folder_names, path_exists
 from lakeworks.streaming import io
 
 DATABASE = "lakeworks_heart"
@@ -37,6 +37,7 @@ class HeartStreams:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = FolderTable(spark, DATABASE, "heart_bronze", self.root, ["p_ingestdate"])
+        self.state_bronze_path = f"{self.root}/heart_bronze_by_trigger"
         self.silver_path = f"{self.root}/heart_silver"
         self.repaired_path = f"{self.root}/heart_silver_repaired"
         self.gold_path = f"{self.root}/heart_gold"
@@ -47,20 +48,16 @@ class HeartStreams:
     def start_bronze(self, raw: DataFrame, name: str = "heart_raw_to_bronze", dedup: str = "table"):
         """``raw`` is a stream of (source_file, value) rows.
 
-        ``dedup="table"`` (default) keeps the earliest arrival's source for
-        every payload: each micro-batch is reduced to one row per payload and
-        anti-joined with the bronze payloads, which costs a scan of bronze's
-        ``value`` column per trigger. ``dedup="state"`` instead keeps a
-        payload hash per distinct payload in the streaming state store (use
-        the RocksDB provider for large key sets) and writes through the
-        exactly-once file sink, so a trigger costs O(batch); which of several
-        copies inside one micro-batch survives is then not fixed.
+        Of several copies of a payload the earliest arrival is kept.
+        ``dedup="table"`` (default) reduces each micro-batch to one row per
+        payload and compares it with the payloads of bronze, which costs a scan
+        of bronze's ``value`` column per trigger. ``dedup="state"`` keeps
+        payloads in the streaming state store for the stream's whole life (use
+        the RocksDB provider for large key sets), so a trigger costs what its own
+        rows cost; see ``first_in_state``.
         """
         if dedup == "state":
-            keyed = raw.select("source_file", "value").withColumn("_key", F.sha2("value", 256))
-            out = plan.raw_to_bronze(keyed.dropDuplicates(["_key"])).select(*plan.BRONZE_COLUMNS)
-            self.bronze.path = self.bronze.path or self.bronze.new_version(out.schema)
-            return io.start_file_sink(out, self.bronze.path, self._ck(name), name, ["p_ingestdate"])
+            return self._start_bronze_from_state(raw, name)
         staged = raw.select("source_file", "value", io.arrival_order().alias("_arrival"))
 
         def first_per_value(batch: DataFrame) -> DataFrame:
@@ -72,14 +69,30 @@ class HeartStreams:
         return io.start_keyed_append(staged, self.bronze, ["value"], self._ck(name), name,
                                      prepare=first_per_value)
 
+    def _start_bronze_from_state(self, raw: DataFrame, name: str):
+        """Write the new payloads of each trigger to a folder of its own, once: a replay finds it complete."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            folder = f"{self.state_bronze_path}/p_trigger={batch_id}"
+            if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+                rows = plan.raw_to_bronze(batch.filter("first_seen = last_seen"))
+                rows.write.mode("overwrite").partitionBy("p_ingestdate").parquet(folder)
+
+        return (first_in_state(raw).writeStream.queryName(name).outputMode("update")
+                .option("checkpointLocation", self._ck(name)).foreachBatch(write).trigger(availableNow=True)).start()
+
     def read_bronze(self) -> DataFrame:
         """Bronze rows by path (both dedup modes)."""
-        return self.spark.read.parquet(self.bronze.path).select(*plan.BRONZE_COLUMNS)
+        return self.spark.read.parquet(self.bronze_path).select(*plan.BRONZE_COLUMNS)
+
+    @property
+    def bronze_path(self) -> str:
+        """Where the bronze rows lie, whichever mode wrote them."""
+        return self.bronze.path or self.state_bronze_path
 
     def start_silver(self, schema: StructType = plan.HEART_PAYLOAD_V1, name: str = "heart_bronze_to_silver",
                      allow_new_columns: bool = False, max_files_per_trigger: int | None = None):
         """Parse bronze into silver; a wider payload schema needs ``allow_new_columns``."""
-        bronze = io.read_folder_stream(self.spark, self.bronze.path, self.bronze.schema, "parquet",
+        bronze = io.read_folder_stream(self.spark, self.bronze_path, self.read_bronze().schema, "parquet",
                                        max_files_per_trigger)
         parsed = plan.bronze_to_silver(bronze, schema)
         existing = self.silver_schema()
@@ -132,6 +145,17 @@ class HeartStreams:
             "device_id", "mean_heartrate", "std_heartrate", "max_heartrate")
 
 
+def first_in_state(raw: DataFrame) -> DataFrame:
+    """Distinct payloads with the source of their earliest arrival, and when they were first and last seen.
+
+    A stream emits the payloads that a trigger brought. All its rows carry the
+    trigger's time, so a payload is new if it was first and last seen at once.
+    """
+    return (raw.select("source_file", "value", io.arrival_order().alias("_arrival"), F.current_timestamp().alias("_seen"))
+            .groupBy("value").agg(F.min_by("source_file", "_arrival").alias("source_file"),
+                                  F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen")))
+
+
 # Devices are spread over this many buckets in the repaired and gold tables.
 DEVICE_BUCKETS = 64
 

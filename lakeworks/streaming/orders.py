@@ -1,9 +1,10 @@
 """Streamed JSON orders appended to the batch-built orders and line-items tables.
 
-The landing folder receives one JSON order per line; the stream reads one
-file per trigger against a declared schema. Orders are inserted by order
-id and line items by source file, so a restarted or replayed micro-batch
-adds nothing twice. Each micro-batch also records its row and file counts
+The landing folder receives one JSON order per line; the stream reads its
+files against a declared schema, one per trigger unless told otherwise. The
+first line of an order id is inserted, and only if the table lacks that id;
+orders without an id and line items are inserted by source file. So a
+restarted or replayed micro-batch adds nothing twice. Each micro-batch also records its row and file counts
 in an audit table, one folder per batch id (rewritten if replayed).
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeworks.plans import orders as plan
 from lakeworks.sources.store import FolderTable
@@ -31,28 +31,30 @@ class OrderStreams:
     def _ck(self, name):
         return f"{self.root}/_checkpoints/{name}"
 
-    def read_landing(self, landing: str, extra: StructType | None = None) -> DataFrame:
-        schema = plan.ORDER_JSON_SCHEMA
-        if extra is not None:
-            schema = StructType(schema.fields + extra.fields)
-        return io.read_folder_stream(self.spark, landing, schema, "json", max_files_per_trigger=1)
+    def read_landing(self, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+        return io.read_folder_stream(self.spark, landing, plan.ORDER_JSON_SCHEMA, "json", max_files_per_trigger=files_per_trigger)
 
     def start_orders(self, landing: str, lineage: Column | None = None, name: str = "stream_orders",
-                     partition_col: str | None = None):
-        extra = StructType([StructField(partition_col, StringType())]) if partition_col else None
-        src = self.read_landing(landing, extra)
+                     files_per_trigger: int | None = 1):
+        src = self.read_landing(landing, files_per_trigger)
         lin = lineage if lineage is not None else F.col("_metadata.file_path")
-        staged = src.withColumn("ingest_file_name", lin)
+        staged = src.withColumns({"ingest_file_name": lin, "_split": F.col("_metadata.file_block_start")})
         audit = self.audit_path
         orders = self.orders
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = plan.conform_stream_orders(batch)
+            # A split of a file is read in line order by one task, which numbers its rows upwards.
+            placed = batch.withColumn("_line", F.monotonically_increasing_id())
+            rows = plan.conform_stream_orders(plan.first_lines(placed, F.struct("ingest_file_name", "_split", "_line")))
             (batch.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_distinct("ingest_file_name").alias("files"))
              .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
             if orders.exists():
-                rows = rows.join(orders.read().select("order_id"), "order_id", "left_anti")
+                stored = orders.read().select("order_id", "ingest_file_name")
+                named = rows.filter("order_id is not null").join(stored.select("order_id"), "order_id", "left_anti")
+                unnamed = rows.filter("order_id is null").join(
+                    stored.filter("order_id is null"), "ingest_file_name", "left_anti")
+                rows = named.unionByName(unnamed)
             orders.append(rows.select(*orders.schema.fieldNames()))
 
         w = (staged.writeStream.queryName(name).option("checkpointLocation", self._ck(name))
@@ -60,9 +62,8 @@ class OrderStreams:
         return w.start()
 
     def start_line_items(self, landing: str, lineage: Column | None = None, name: str = "stream_line_items",
-                         partition_col: str | None = None):
-        extra = StructType([StructField(partition_col, StringType())]) if partition_col else None
-        src = self.read_landing(landing, extra)
+                         files_per_trigger: int | None = 1):
+        src = self.read_landing(landing, files_per_trigger)
         lin = lineage if lineage is not None else F.col("_metadata.file_path")
         items = plan.conform_stream_line_items(src.withColumn("ingest_file_name", lin))
         return io.start_keyed_append(items, self.line_items, ["ingest_file_name"], self._ck(name), name)

@@ -16,9 +16,16 @@ EXACT = [
     ("heart_recent_with_stats", jobs.HEART_RECENT_WITH_STATS_SQL),
     ("heart_hourly_profile", jobs.HEART_HOURLY_PROFILE_SQL),
     ("unpivot_device_stats", jobs.UNPIVOT_DEVICE_STATS_SQL),
+    ("heart_repair_effect", jobs.HEART_REPAIR_EFFECT_SQL),
     ("heart_backfill_late", jobs.HEART_BACKFILL_LATE_SQL),
 ]
 
+FIRST_ARRIVALS_SQL = """
+SELECT value, source_file FROM (
+  SELECT value, source_file, row_number() OVER (PARTITION BY value ORDER BY rn) AS k
+  FROM (SELECT *, row_number() OVER () AS rn FROM heart_lines)) WHERE k = 1
+"""
+
 
 @pytest.mark.parametrize("name,sql", EXACT, ids=[e[0] for e in EXACT])
 def test_matches_sql(spark, duck, sf_dir, name, sql):
@@ -33,14 +40,11 @@ def test_repair_split_path(spark, sf_dir):
     assert rows_of_spark(split) == rows_of_spark(plan.repair(silver, min_rows=10**12))
 
 
-def test_stream_bronze_keeps_first_arrival(spark, duck, sf_dir):
-    got = jobs.heart_stream_to_bronze(spark, sf_dir)
+@pytest.mark.parametrize("name", ["heart_stream_to_bronze", "heart_bronze_state_dedup"])
+def test_stream_bronze_keeps_first_arrival(spark, duck, sf_dir, name):
+    got = getattr(jobs, name)(spark, sf_dir)
     assert got.count() == got.select("value").distinct().count()
-    want = rows_of_duck(duck, """
-        SELECT value, source_file FROM (
-          SELECT value, source_file, row_number() OVER (PARTITION BY value ORDER BY rn) AS k
-          FROM (SELECT *, row_number() OVER () AS rn FROM heart_lines)) WHERE k = 1""")
-    assert rows_of_spark(got.select("value", "datasource")) == want
+    assert rows_of_spark(got.select("value", "datasource")) == rows_of_duck(duck, FIRST_ARRIVALS_SQL)
 
 
 def test_running_count(spark, duck, sf_dir):
@@ -139,9 +143,7 @@ def test_state_store_bronze_over_batches_and_restart(spark, duck, sf_dir, tmp_pa
 
     for q in (1, 2, 3):
         land_and_run(q)
-    got = s.read_bronze()
-    want = duck.execute("SELECT count(DISTINCT value) FROM heart_lines").fetchall()[0][0]
-    assert got.count() == want == got.select("value").distinct().count()
+    assert rows_of_spark(s.read_bronze().select("value", "datasource")) == rows_of_duck(duck, FIRST_ARRIVALS_SQL)
     io.run_to_end(s.start_silver())
     assert_same_rows(s.read_silver().select("device_id", "heartrate", "name", "eventtime", "p_eventdate"),
                      duck, jobs.HEART_SILVER_SQL)
