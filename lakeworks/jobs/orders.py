@@ -146,6 +146,12 @@ def sale_price_stats(spark: SparkSession, tables_dir: str, color: str = "green",
     return plan.sale_price_stats(*_star(spark, tables_dir, "sale_price_stats"), color=color, state=state)
 
 
+def monthly_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month and shipping state with subtotals, late order files included."""
+    items, orders, _, _ = _star(spark, tables_dir, "monthly_sales_report", late=True)
+    return plan.monthly_sales(items, orders)
+
+
 def check_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product adjustments out of bounds, and orders and line items whose rep, order or product is missing."""
     items, orders, reps, products = _star(spark, tables_dir, "check_star_schema", late=True)

@@ -340,3 +340,20 @@ SORT_EVENTS_SQL = """
 SELECT device, user_first_touch_timestamp, event_timestamp, user_id, event_name FROM shop_events
 ORDER BY device ASC NULLS LAST, user_first_touch_timestamp DESC NULLS LAST, event_timestamp DESC, user_id ASC
 """
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought in one order, and how much more often than by chance."""
+    return shop.items_bought_together(load(spark, tables_dir, "shop_purchases"), load(spark, tables_dir, "shop_products"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH p AS (SELECT order_id, any_value(items) AS items FROM shop_purchases GROUP BY order_id),
+i AS (SELECT DISTINCT order_id, x.item_id AS item FROM (SELECT order_id, unnest(items) AS x FROM p) WHERE x.item_id IS NOT NULL),
+c AS (SELECT item, count(*) AS orders, any_value(name) AS name FROM i LEFT JOIN shop_products ON item = item_id GROUP BY item)
+SELECT ca.item AS item_a, cb.item AS item_b, ca.name AS name_a, cb.name AS name_b, ca.orders AS orders_a, cb.orders AS orders_b,
+       orders_both, orders_both::DOUBLE * (SELECT count(*) FROM p) / (ca.orders::DOUBLE * cb.orders) AS lift
+FROM (SELECT a.item AS a, b.item AS b, count(*) AS orders_both
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.item < b.item GROUP BY ALL)
+JOIN c ca ON ca.item = a JOIN c cb ON cb.item = b
+"""

@@ -7,6 +7,7 @@ checkpointed sinks in a new run folder, and returns the final result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.session import run_folder, use_utc
 from lakeworks.streaming import io
@@ -129,12 +130,28 @@ WHERE e.eventParams.client_event_time IS NOT NULL
 """
 
 
-def game_weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = _game(spark, tables_dir, "game_weekly_active_users")
+def _weekly_gold(spark, tables_dir, job, **options):
+    g = _game(spark, tables_dir, job)
     io.run_to_end(g.start_bronze(io.read_table_stream(spark, tables_dir, "game_events")))
     io.run_to_end(g.start_silver(load(spark, tables_dir, "game_devices")))
-    io.run_to_end(g.start_gold())
-    return g.gold.read().select("week", "WAU")
+    io.run_to_end(g.start_gold(**options))
+    return g.gold.read()
+
+
+def game_weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _weekly_gold(spark, tables_dir, "game_weekly_active_users").select("week", "WAU")
+
+
+def game_weekly_active_users_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices per week, with equal week numbers of different years apart."""
+    gold = _weekly_gold(spark, tables_dir, "game_weekly_active_users_by_year", by_iso_year=True)
+    return gold.select(F.col("iso_year").cast("int").alias("year"), "week", "WAU")
+
+
+GAME_WEEKLY_BY_YEAR_EXACT_SQL = f"""
+SELECT CAST(isoyear(eventDate) AS INTEGER) AS year, CAST(weekofyear(eventDate) AS INTEGER) AS week, count(DISTINCT device_id) AS WAU
+FROM ({GAME_ENRICH_SQL}) GROUP BY 1, 2
+"""
 
 
 GAME_WEEKLY_EXACT_SQL = f"""

@@ -264,6 +264,25 @@ def orders_by_state(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, units and revenue per month and shipping state, per month, and in total, each with the month before.
+
+    Line items are summed by order first, so orders are counted once and the
+    subtotals are built from one small row for each order.
+    """
+    sold = items.groupBy("order_id").agg(F.sum("product_quantity").alias("units"),
+                                         F.sum(F.col("product_quantity") * F.col("product_sold_price")).alias("revenue"))
+    month, state = "submitted_yyyy_mm", "shipping_address_state"
+    report = sold.join(orders.select("order_id", month, state), "order_id").rollup(month, state).agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("order_count"), F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    report = report.withColumn("level", F.when(F.col("_level") == 0, "state").when(F.col("_level") == 1, "month").otherwise("total"))
+    following = F.date_format(F.add_months(F.to_date(F.concat(month, F.lit("-01"))), 1), "yyyy-MM")
+    before = report.select(F.col("level").alias("_l"), following.alias("_m"), F.col(state).alias("_s"), F.col("revenue").alias("previous_revenue"))
+    same = (F.col("level") == F.col("_l")) & (F.col(month) == F.col("_m")) & F.col(state).eqNullSafe(F.col("_s"))
+    return report.join(before, same, "left").select("level", month, state, "order_count", "units", "revenue", "previous_revenue")
+
+
 def rep_profit(items: DataFrame, orders: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
     """Profit over list price per sales rep: sum of (sold - list price) * quantity, exactly."""
     price = F.col("price").cast("decimal(10,2)")

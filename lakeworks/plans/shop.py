@@ -290,3 +290,25 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         for c in columns
     ])
     return wide.select(F.inline(rows))
+
+
+def items_bought_together(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products that one order contains, with the orders of each and how much more often than by chance (lift).
+
+    An order holds at most as many different items as the shop has products, so
+    its pairs are few.
+    """
+    baskets = one_per_key(purchases, ["order_id"]).select(
+        F.array_sort(F.array_distinct(F.filter("items.item_id", lambda i: i.isNotNull()))).alias("basket"))
+    count = baskets.agg(F.count(F.lit(1)).alias("n"))
+    single = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (baskets.select("basket", F.explode("basket").alias("item_a")).select("item_a", F.explode("basket").alias("item_b"))
+             .filter("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    names = products.select(F.col("item_id").alias("item"), "name")
+    for side in ("a", "b"):
+        known = single.join(names, "item", "left").select(F.col("item").alias(f"item_{side}"), F.col("name").alias(f"name_{side}"),
+                                                          F.col("orders").alias(f"orders_{side}"))
+        pairs = pairs.join(known, f"item_{side}")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.crossJoin(F.broadcast(count)).select("item_a", "item_b", "name_a", "name_b", "orders_a", "orders_b", "orders_both",
+                                                      (F.col("orders_both").cast("double") * F.col("n") / chance).alias("lift"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+JSON_TIMES = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
                    schema: StructType | str | None = None) -> DataFrame:
@@ -29,14 +31,15 @@ def infer_json_schema(spark: SparkSession, sample_path: str) -> str:
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON lines; with a declared schema, fields missing from a line are null."""
-    r = spark.read
+    r = spark.read.option("timestampFormat", JSON_TIMES)
     if schema is not None:
         r = r.schema(schema)
     return r.json(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    df.write.mode(mode).json(path)
+    """One JSON object per row; times keep their microseconds, and ``read_json`` gives the same rows back."""
+    df.write.mode(mode).option("timestampFormat", JSON_TIMES).json(path)
     return path
 
 

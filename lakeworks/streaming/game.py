@@ -72,9 +72,9 @@ class GameStreams:
         bronze = io.read_folder_stream(self.spark, self.bronze_path, self.spark.read.parquet(self.bronze_path).schema)
         return io.start_file_sink(enrich(bronze, devices), self.silver_path, self._ck(name), name, ["eventDate"])
 
-    def start_gold(self, name: str = "game_silver_to_gold"):
+    def start_gold(self, name: str = "game_silver_to_gold", by_iso_year: bool = False):
         silver = io.read_folder_stream(self.spark, self.silver_path, self.spark.read.parquet(self.silver_path).schema)
-        return io.start_table_rewrite(weekly_active(silver), self.gold, self._ck(name), name, "complete")
+        return io.start_table_rewrite(weekly_active(silver, by_iso_year=by_iso_year), self.gold, self._ck(name), name, "complete")
 
     def register(self, silver: bool = False) -> None:
         """Register the bronze (and silver) folders as catalog tables."""

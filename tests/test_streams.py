@@ -23,6 +23,7 @@ def test_stream_equals_batch(spark, duck, sf_dir, name, sql):
     ("stream_active_users", jobs.ACTIVE_USERS_EXACT_SQL, 1, 0.15),
     ("stream_hourly_active_users", jobs.HOURLY_ACTIVE_USERS_EXACT_SQL, 3, 0.15),
     ("game_weekly_active_users", jobs.GAME_WEEKLY_EXACT_SQL, 1, 0.03),
+    ("game_weekly_active_users_by_year", jobs.GAME_WEEKLY_BY_YEAR_EXACT_SQL, 2, 0.03),
 ])
 def test_estimates(spark, duck, sf_dir, name, sql, keys, tol):
     got = {tuple(r[:keys]): r[-1] for r in rows_of_spark(getattr(jobs, name)(spark, sf_dir))}
