@@ -8,6 +8,8 @@ regular expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +40,25 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def tokens(text: Column) -> Column:
-    """Distinct runs of letters and digits."""
-    return F.array_distinct(F.filter(F.split(text, r"[^0-9a-z\x{80}-\x{10FFFF}]+"), lambda t: t != ""))
+def tokens(host: Column, path: Column) -> Column:
+    """Distinct runs of letters and digits of a URL; those of the path begin with a slash."""
+    words = (F.filter(F.split(text, r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"), lambda t: t != "") for text in (host, path))
+    return F.array_distinct(F.concat(next(words), F.transform(next(words), lambda t: F.concat(F.lit("/"), t))))
 
 
 def rule_table(spark: SparkSession, site_rules: list[tuple[str, str, str]], junk_words: list[str]) -> DataFrame:
     """Rules as rows: ``rule``, ``verdict``, ``weight`` (the largest decides), ``pattern`` and literal ``words``.
 
-    ``words`` are tokens that every URL matched by the pattern holds in its host.
+    ``words`` are tokens that every URL matched by the pattern holds. The last
+    word of a path may go on in the URL, unless something stands after it.
     """
     def quoted(text: str) -> str:
         return r"\Q" + text + r"\E"
 
     rows = [(host + path, verdict, len(host + path), rf"^(?:[^{GAP}]*\.)?{quoted(host)}{GAP}{quoted(path)}",
-             [w for w in host.replace("-", ".").split(".") if w]) for verdict, host, path in site_rules]
+             [w for w in host.replace("-", ".").split(".") if w]
+             + ["/" + w for w in re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+(?=[^0-9A-Za-z\x80-\U0010FFFF])", path)])
+            for verdict, host, path in site_rules]
     rows += [(None, "block", 0, rf"^(?:[^{GAP}]*[.-])?{quoted(word)}[.{GAP}-]", word.split("-")) for word in junk_words]
     return spark.range(1).select(F.inline(F.array(*(F.struct(
         F.lit(rule).cast("string").alias("rule"), F.lit(verdict).alias("verdict"), F.lit(weight).alias("weight"),
@@ -60,6 +66,16 @@ def rule_table(spark: SparkSession, site_rules: list[tuple[str, str, str]], junk
         for rule, verdict, weight, pattern, words in rows))))
 
 
+def rule_index(spread: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rules with the ``token`` they are filed under: of their words the one that the fewest URLs hold."""
+    named = rules.select("pattern", F.explode("words").alias("token"))
+    counts = (spread.join(F.broadcast(named.select("token").distinct()), "token").groupBy("token")
+              .agg(F.count(F.lit(1)).alias("urls")))
+    return (named.join(counts, "token", "left")
+            .groupBy("pattern").agg(F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token"))
+            .join(rules.drop("words"), "pattern"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages`` (page_id, url).
 
@@ -71,12 +87,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     parts = pages.select("page_id", "url").withColumn("host", host).withColumn("path", path)
     # Rules depend on the URL alone, so repeated URLs are judged once.
     urls = parts.filter("host <> ''").select("host", "path").distinct()
-    spread = urls.select("host", "path", F.explode(tokens(F.col("host"))).alias("token"))
-    named = rules.select("pattern", F.explode("words").alias("token"))
-    counts = (spread.join(F.broadcast(named.select("token").distinct()), "token").groupBy("token")
-              .agg(F.count(F.lit(1)).alias("urls")))
-    index = (named.join(counts, "token").groupBy("pattern").agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
-             .join(rules.drop("words"), "pattern"))
+    spread = urls.select("host", "path", F.explode(tokens(F.col("host"), F.col("path"))).alias("token"))
+    index = rule_index(spread, rules)
     subject = F.concat(F.translate("host", GAP, " "), F.lit(GAP), F.translate("path", GAP, " "))
     best = F.max_by(F.struct("rule", "verdict"), F.struct("weight", F.col("verdict") == "block", "rule"))
     matched = (spread.join(index, "token").filter(F.regexp(subject, F.col("pattern")))

@@ -41,3 +41,10 @@ def test_verdicts_match_plain_loop(spark):
 def test_main_path_runs_in_the_engine(spark, small_dir):
     plan = url_rules.page_verdicts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
+
+
+def test_rules_are_filed_under_their_rarest_token(spark):
+    rules = url_rules.rule_table(spark, url_rules.SITE_RULES, ["farm-links"])
+    spread = spark.createDataFrame([(t,) for t in ["com"] * 9 + ["/de"] * 3 + ["org"] * 4 + ["/en"] * 2 + ["/fr"] * 20 + ["example"] * 5 + ["farm"]], "token string")
+    filed = {r.rule: r.token for r in url_rules.rule_index(spread, rules).collect()}
+    assert filed == {"org/": "org", "example.org/es/": "/es", "example.org/en/1": "/en", "com/fr/": "com", "com/de/": "/de", None: "links"}
