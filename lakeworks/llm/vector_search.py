@@ -143,8 +143,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, see
     smaller vec_id; a query's own vec_id is left out. Null and zero vectors,
     vectors with null or non-finite components and rows without a vec_id take no
     part; vectors are compared with those of equal length only. Rows with equal
-    ids are different candidates. All vectors are indexed; results are near the
-    exact ones, not always equal.
+    ids are different candidates; equal rows of ``queries`` are one query. All
+    vectors are indexed; results are near the exact ones, not always equal.
     """
     def rows(df: DataFrame) -> DataFrame:
         return (df.filter(has_direction("embedding") & F.col("vec_id").isNotNull())
@@ -196,7 +196,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, see
               .select("embedding", "ids", F.size("embedding").alias("width"), F.array_min("ids").alias("vec_id")))
     graphs = cut_lineage(points.withColumn("shard", F.pmod(dealt, F.lit(shards))).groupBy("width", "shard")
                          .applyInArrow(index, GRAPH_COLUMNS))
-    asked = (rows(queries).withColumn("block", F.pmod(dealt, F.lit(blocks))).groupBy("width", "block")
+    asked = (rows(queries).distinct().withColumn("block", F.pmod(dealt, F.lit(blocks))).groupBy("width", "block")
              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked")))
     # Every block of queries visits every shard: a stated set of queries against all rows.
     visits = (asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))

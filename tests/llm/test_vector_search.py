@@ -43,6 +43,9 @@ def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (20, [3.0, 0.0])], "vec_id long, embedding array<float>")
     got = [(r["rank"], r.vec_id) for r in vs.nearest_vectors(df, df.filter("vec_id = 20")).orderBy("rank").collect()]
     assert got == [(1, 1), (2, 2)]
+    repeated = df.filter("vec_id = 20").union(df.filter("vec_id = 20"))
+    assert [r.vec_id for r in vs.nearest_vectors(df, repeated, 1).collect()] == [1]
+    assert vs.nearest_vectors(df, repeated).count() == 2
     assert vs.nearest_vectors(df.filter("vec_id = 0"), df).collect() == []
 
 
