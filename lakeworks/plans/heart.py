@@ -9,7 +9,7 @@ device's neighbouring readings before statistics are computed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -95,10 +95,10 @@ def recent_with_stats(readings: DataFrame, stats: DataFrame, as_of: str = "2025-
 def hourly_profile(readings: DataFrame) -> DataFrame:
     """Readings and mean heart rate per device and UTC hour of day, with the device's name."""
     by_hour = readings.groupBy("device_id", F.hour("eventtime").alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("heartrate").alias("avg_heartrate"))
-    names = readings.groupBy("device_id").agg(F.max("name").alias("name"))
-    return by_hour.join(names, "device_id", "left").select(
-        "device_id", "name", "hour", "readings", "avg_heartrate")
+        F.count(F.lit(1)).alias("readings"), F.avg("heartrate").alias("avg_heartrate"), F.max("name").alias("name"))
+    # The largest name of at most 24 rows for each device, so readings are repaired and read once.
+    name = F.max("name").over(Window.partitionBy("device_id")).alias("name")
+    return by_hour.select("device_id", name, "hour", "readings", "avg_heartrate")
 
 
 def unpivot_stats(stats: DataFrame) -> DataFrame:
