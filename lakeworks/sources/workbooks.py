@@ -18,9 +18,9 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -87,6 +87,12 @@ def workbook_cells(files: DataFrame, sheet: str) -> DataFrame:
     return files.select("path", "content").mapInPandas(unzip, CELL_SCHEMA)
 
 
+def typed_cell(value: Column, kind: DataType) -> Column:
+    """A cell's text as a value of ``kind``, null if it does not fit; whole numbers may be written as 11.0 or 1.1E1."""
+    plain, number = value.try_cast(kind), value.try_cast("double")
+    return F.coalesce(plain, F.when(number % 1 == 0, number.try_cast(kind))) if isinstance(kind, IntegralType) else plain
+
+
 def read_workbooks(spark: SparkSession, path: str, sheet: str, start_cell: str = "A1", header: bool = True,
                    schema: StructType | None = None) -> DataFrame:
     """Rows of ``sheet`` in every .xlsx workbook under ``path``, from ``start_cell`` on.
@@ -113,5 +119,5 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, start_cell: str =
     rows = data.groupBy("file", "row").agg(F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("_c"))
     return rows.select(
         F.col("file").alias("_file"),
-        *[F.try_element_at("_c", F.lit(pos)).try_cast(f.dataType).alias(f.name) for pos, f in zip(positions, schema.fields)],
+        *[typed_cell(F.try_element_at("_c", F.lit(pos)), f.dataType).alias(f.name) for pos, f in zip(positions, schema.fields)],
     )

@@ -176,3 +176,13 @@ def test_weekly_active_iso_year(spark):
     assert merged == {52: 1, 1: 3}
     apart = {(r.iso_year, r.week): r.WAU for r in weekly_active(df, exact=True, by_iso_year=True).collect()}
     assert apart == {(2024, 52): 1, (2025, 1): 2, (2024, 1): 1}
+
+
+def test_whole_numbers_in_workbook_cells(spark):
+    from pyspark.sql.types import DoubleType, LongType
+
+    from lakeworks.sources.workbooks import typed_cell
+
+    cells = spark.createDataFrame([("11",), ("11.0",), ("1.1E1",), ("11.5",), ("x",), (None,)], "v string")
+    got = cells.select(typed_cell(F.col("v"), LongType()), typed_cell(F.col("v"), DoubleType())).collect()
+    assert [tuple(r) for r in got] == [(11, 11.0), (11, 11.0), (11, 11.0), (None, 11.5), (None, None), (None, None)]
