@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.jobs.heart import HEART_REPAIRED_SQL
 from lakeworks.session import run_folder, use_utc
 from lakeworks.streaming import io
 from lakeworks.streaming import shop as shop_streams
 from lakeworks.streaming.game import GameStreams
+from lakeworks.streaming.wearables import ActivityStream, feed_lines
 from lakeworks.tables import load
 
 
@@ -158,3 +160,24 @@ GAME_WEEKLY_EXACT_SQL = f"""
 SELECT CAST(weekofyear(eventDate) AS INTEGER) AS week, count(DISTINCT device_id) AS WAU
 FROM ({GAME_ENRICH_SQL}) GROUP BY 1
 """
+
+
+def stream_activity_heart_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps taken and average heart rate per device and hour, from the streams of both wearable feeds."""
+    root = _root(spark, "stream_activity_heart_rate")
+    activity = ActivityStream(spark, root)
+    lines = feed_lines(*(io.read_table_stream(spark, tables_dir, t) for t in ("step_lines", "heart_lines")))
+    io.run_to_end(activity.start(lines, load(spark, tables_dir, "wearers"), _name(root, "activity_heart_rate")))
+    return activity.read()
+
+
+ACTIVITY_HEART_RATE_SQL = f"""
+WITH v AS (SELECT DISTINCT value FROM step_lines WHERE json_valid(value)),
+p AS (SELECT json_extract_string(value, '$.device_id') AS sent, TRY_CAST(json_extract(value, '$.steps') AS INTEGER) AS steps,
+             CAST(json_extract_string(value, '$.time') AS TIMESTAMP) AS eventtime FROM v),
+s AS (SELECT coalesce(TRY_CAST(sent AS INTEGER), CAST(w.device_id AS INTEGER)) AS device_id, date_trunc('hour', eventtime) AS hour,
+             sum(steps) AS total_steps FROM p LEFT JOIN wearers w ON sent = w.user_id GROUP BY ALL),
+h AS (SELECT device_id, date_trunc('hour', eventtime) AS hour, avg(heartrate) AS avg_heartrate
+      FROM ({HEART_REPAIRED_SQL}) WHERE heartrate IS NOT NULL GROUP BY ALL)
+SELECT device_id, hour, CAST(total_steps AS BIGINT) AS total_steps, avg_heartrate FROM s JOIN h USING (device_id, hour)
+"""

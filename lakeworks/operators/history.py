@@ -66,7 +66,7 @@ def restore(table: DataFrame, keys: list[str], from_version: int, where: Column,
 
 
 def purge(table: DataFrame, keys: list[str], now: dt.datetime, retention_hours: float,
-          allow_short_retention: bool = False, **skew) -> DataFrame:
+          allow_short_retention: bool = False) -> DataFrame:
     """Change rows kept after dropping superseded and deleted versions older than the retention.
 
     A row stays when it is its key's latest change and not a delete, or
@@ -85,7 +85,7 @@ def purge(table: DataFrame, keys: list[str], now: dt.datetime, retention_hours:
     else:
         key = "_key"
         t = table.withColumn(key, F.struct(*[F.col(k) for k in keys]))
-    n = neighbours(t, key, ["_version"], {"_changed_at": (None, "_next_at")}, **skew)
+    n = neighbours(t, key, ["_version"], {"_changed_at": (None, "_next_at")}, span=F.expr("_version div 100"))
     latest_live = F.col("_next_at").isNull() & ~F.col("_deleted")
     recent = F.when(F.col("_deleted"), F.col("_changed_at")).otherwise(F.col("_next_at")) >= cut
     return n.filter(latest_live | F.coalesce(recent, F.lit(False))).select(*table.columns)

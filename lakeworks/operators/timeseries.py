@@ -1,11 +1,9 @@
-"""Neighbour values within a key's time order, and repair of bad readings.
-
-``neighbours`` gives each row the previous and next values of the same key
-in a given order. A key with very many rows is not sorted in one task: its
-rows are cut into buckets at approximate quantiles of the leading order
-column, neighbours are found inside each bucket, and the rows at bucket
-edges are completed from a small per-(key, bucket) summary of first and
-last rows.
+"""Neighbouring rows in a key's time order, repair of bad readings, and joins with the latest earlier row.
+
+One key may hold a large share of all rows. Rows are therefore cut by key and
+span of time, one day unless told otherwise, and each span is sorted on its own.
+Only what passes the borders of spans meets in one place for a key: at most two
+rows of each span. The plan is the same for every size and needs no count first.
 """
 
 from __future__ import annotations
@@ -13,111 +11,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys, split_by_keys
-
-
-def _order_cols(order: list[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
-
-
-def _plain_neighbours(df: DataFrame, key: str, order: list[Column], values: dict[str, str]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    out = df
-    for name, (src, direction) in _targets(values).items():
-        f = F.lag if direction == "prev" else F.lead
-        out = out.withColumn(name, f(src).over(w))
-    return out
-
-
-def _targets(values: dict[str, str]) -> dict[str, tuple[str, str]]:
-    """Map output name -> (source column, 'prev' | 'next')."""
-    out = {}
-    for src, (prev_name, next_name) in values.items():
-        if prev_name:
-            out[prev_name] = (src, "prev")
-        if next_name:
-            out[next_name] = (src, "next")
-    return out
-
-
-def _split_neighbours(df: DataFrame, key: str, order: list[Column], values: dict, parts: int) -> DataFrame:
-    srcs = list(values.keys())
-    first = order[0]
-    # Per hot key, parts-1 approximate quantiles of the leading order column.
-    # A row's bucket is the number of bounds below its value, so the bucket
-    # is a deterministic, monotone function of the order and equal values
-    # share a bucket.
-    fracs = [i / parts for i in range(1, parts)]
-    bounds = df.groupBy(key).agg(F.percentile_approx(first, fracs, 10000).alias("_bounds"))
-    ranged = df.join(F.broadcast(bounds), key).withColumn(
-        "_part", F.size(F.filter("_bounds", lambda b: b < first))
-    ).drop("_bounds")
-    w = Window.partitionBy(key, "_part").orderBy(*order)
-    local = ranged.withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull()).withColumn(
-        "_is_last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    targets = _targets(values)
-    for name, (src, direction) in targets.items():
-        f = F.lag if direction == "prev" else F.lead
-        local = local.withColumn(name, f(src).over(w))
-    # Edge rows of each (key, bucket): ordered first and last values.
-    sort_key = F.struct(*order)
-    summary = ranged.groupBy(key, "_part").agg(
-        F.min_by(F.struct(*[F.col(s) for s in srcs]), sort_key).alias("_first"),
-        F.max_by(F.struct(*[F.col(s) for s in srcs]), sort_key).alias("_last"),
-    )
-    ws = Window.partitionBy(key).orderBy("_part")
-    summary = summary.select(
-        key, "_part",
-        F.lag("_last").over(ws).alias("_before"),
-        F.lead("_first").over(ws).alias("_after"),
-    )
-    joined = local.join(F.broadcast(summary), [key, "_part"], "left")
-    for name, (src, direction) in targets.items():
-        if direction == "prev":
-            joined = joined.withColumn(
-                name, F.when(F.col("_is_first"), F.col("_before")[src]).otherwise(F.col(name)))
-        else:
-            joined = joined.withColumn(
-                name, F.when(F.col("_is_last"), F.col("_after")[src]).otherwise(F.col(name)))
-    return joined.drop("_part", "_is_first", "_is_last", "_before", "_after")
-
-
-def neighbours(df: DataFrame, key: str, order: list[Column | str], values: dict[str, tuple[str | None, str | None]],
-               parts: int | None = None, min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = DEFAULT_MAX_KEYS,
-               hot: list | None = None) -> DataFrame:
-    """Add previous and next values of the same ``key`` in ascending ``order``.
+DAY_MICROS = 86_400_000_000
+
+
+def day_of(time: str) -> Column:
+    """The span of a timestamp column: its day."""
+    return F.to_date(time)
+
+
+def neighbours(df: DataFrame, key: str, order: list[str], values: dict[str, tuple[str | None, str | None]],
+               span: Column | None = None) -> DataFrame:
+    """Add previous and next values of the same ``key`` in ascending ``order``, nulls first.
 
     ``values`` maps a source column to the (previous, next) output names;
-    either name may be None. Rows of hot keys (see ``operators.skew``) are
-    split into ``parts`` buckets (default: the shuffle width); the rest use
-    one window. Rows tied on every order column get their neighbours in any
-    order. ``hot`` may pass hot keys found upstream (for example on the raw
-    rows before an expensive de-duplication), which saves a pass.
+    either name may be None. ``span`` must never fall while the first column of
+    ``order`` rises; by default it is that column's day. Null keys are a key of
+    their own. Rows tied on all of ``order`` follow one another in an order that
+    depends on their other columns only.
     """
-    order_c = _order_cols(order)
-    if parts is None:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if hot is None:
-        hot = hot_keys(df, key, min_rows, max_keys)
-    if not hot:
-        return _plain_neighbours(df, key, order_c, values)
-    df_hot, df_cold = split_by_keys(df, key, hot)
-    cold = _plain_neighbours(df_cold, key, order_c, values)
-    split = _split_neighbours(df_hot, key, order_c, values, parts)
-    return cold.unionByName(split.select(*cold.columns))
-
-
-def repair_negative(df: DataFrame, key: str, time_col: str, value_col: str,
-                    order_extra: list[Column] | None = None, **kw) -> DataFrame:
+    columns = df.columns
+    rows = df.withColumns({"_span": span if span is not None else day_of(order[0]), "_tie": F.xxhash64(*columns)})
+    inside = Window.partitionBy(key, "_span").orderBy(*order, "_tie")
+    across = Window.partitionBy(key).orderBy(*order, "_tie", "_last")
+    before = {names[0]: source for source, names in values.items() if names[0]}
+    after = {names[1]: source for source, names in values.items() if names[1]}
+    near = rows.withColumns(
+        {name: F.lag(source).over(inside) for name, source in before.items()}
+        | {name: F.lead(source).over(inside) for name, source in after.items()}
+        | {"_first": F.lag(F.lit(1)).over(inside).isNull(), "_last": F.lead(F.lit(1)).over(inside).isNull()})
+    border = F.col("_first") | F.col("_last")
+    joined = near.filter(border).withColumns(
+        {name: F.when(F.col("_first"), F.lag(source).over(across)).otherwise(F.col(name)) for name, source in before.items()}
+        | {name: F.when(F.col("_last"), F.lead(source).over(across)).otherwise(F.col(name)) for name, source in after.items()})
+    return near.filter(~border).unionByName(joined).select(*columns, *before, *after)
+
+
+def repair_negative(df: DataFrame, key: str, time_col: str, value_col: str, order_extra: list[str] | None = None,
+                    span: Column | None = None) -> DataFrame:
     """Replace a negative value by the mean of the key's previous and next raw values.
 
     The neighbours are the raw values (not already repaired ones); a missing
     or null neighbour gives null, and the mean may itself be negative.
     """
-    order = [F.col(time_col)] + (order_extra or [])
-    with_n = neighbours(df, key, order, {value_col: ("_prev_v", "_next_v")}, **kw)
+    with_n = neighbours(df, key, [time_col] + (order_extra or []), {value_col: ("_prev_v", "_next_v")}, span)
     fixed = F.when(
         F.col(value_col) < 0, (F.col("_prev_v") + F.col("_next_v")) / F.lit(2.0)
     ).otherwise(F.col(value_col))
     return with_n.withColumn(value_col, fixed).drop("_prev_v", "_next_v")
+
+
+def join_latest(left: DataFrame, right: DataFrame, key: str, time: str, value: str, names: tuple[str, str],
+                within_micros: int = DAY_MICROS) -> DataFrame:
+    """Each row of ``left`` with the latest row of ``right`` at or before its time, of the same ``key``.
+
+    Both have the timestamp column ``time``. ``names`` are the output names of the
+    right row's time and ``value``; both are null if no row lies within
+    ``within_micros``, both ends allowed. Of several right rows at one time the
+    largest non-null value counts. Every left row is kept once, and rows without a
+    key or a time find nothing.
+
+    Spans are as long as the time looked back, so the row sought lies in the same
+    span or is the last one of the span before: that one is carried over.
+    """
+    span = F.floor(F.unix_micros(time) / F.lit(within_micros))
+    seen = right.filter(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        key, span.alias("_span"), F.struct(F.col(time).alias("at"), F.col(value).alias("value")).alias("_seen"))
+    carried = seen.groupBy(key, (F.col("_span") + 1).alias("_span")).agg(F.max("_seen").alias("_seen"))
+    marks = seen.unionByName(carried).select(key, "_span", F.col("_seen.at").alias(time), "_seen", F.lit(0).alias("_asks"))
+    rows = marks.unionByName(left.withColumns({"_span": span, "_asks": F.lit(1)}), allowMissingColumns=True)
+    so_far = Window.partitionBy(key, "_span").orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("_found", F.max("_seen").over(so_far)).filter("_asks = 1")
+    close = F.unix_micros(time) - F.unix_micros("_found.at") <= within_micros
+    return found.select(*left.columns, F.when(close, F.col("_found.at")).alias(names[0]),
+                        F.when(close, F.col("_found.value")).alias(names[1]))

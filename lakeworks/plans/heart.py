@@ -51,24 +51,23 @@ def first_arrivals(rows: DataFrame, arrival: Column, source_col: str = "datasour
     return rows.groupBy("value").agg(F.min_by(F.col(source_col), arrival).alias(source_col))
 
 
-def bronze_to_silver(bronze: DataFrame, schema: StructType = HEART_PAYLOAD_V1) -> DataFrame:
-    """Typed readings of payloads that parse with a device id and a time."""
-    p = bronze.select(F.from_json("value", schema).alias("_p")).filter(
+def bronze_to_silver(bronze: DataFrame, schema: StructType = HEART_PAYLOAD_V1, keep: list[str] | None = None) -> DataFrame:
+    """Typed readings of payloads that parse with a device id and a time, after the bronze columns named in ``keep``."""
+    keep = keep or []
+    p = bronze.select(*keep, F.from_json("value", schema).alias("_p")).filter(
         F.col("_p.device_id").isNotNull() & F.col("_p.time").isNotNull())
     t = from_seconds(F.col("_p.time"))
     cols = [F.col("_p.device_id").alias("device_id"), F.col("_p.heartrate").alias("heartrate")]
     if "device_type" in schema.fieldNames():
         cols.append(F.col("_p.device_type").alias("device_type"))
     cols += [F.col("_p.name").alias("name"), t.alias("eventtime"), F.to_date(t).alias("p_eventdate")]
-    return p.select(*cols)
+    return p.select(*keep, *cols)
 
 
-def repair(silver: DataFrame, **skew) -> DataFrame:
+def repair(silver: DataFrame) -> DataFrame:
     """Negative heart rates replaced by the mean of the device's raw neighbours."""
-    return repair_negative(
-        silver, "device_id", "eventtime", "heartrate",
-        order_extra=[F.col("heartrate")], **skew,  # ascending puts nulls first
-    ).select(*silver.columns)
+    # Readings at one time follow by heart rate, nulls first.
+    return repair_negative(silver, "device_id", "eventtime", "heartrate", order_extra=["heartrate"]).select(*silver.columns)
 
 
 def device_stats(readings: DataFrame) -> DataFrame:

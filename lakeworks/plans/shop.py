@@ -14,9 +14,7 @@ from lakeworks.functions.sketches import distinct_estimate
 
 from lakeworks.functions.time import from_micros, weekday_label
 from lakeworks.operators.dedup import distinct_rows, one_per_key
-from lakeworks.operators.joins import skew_safe_left_join
-from lakeworks.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys
-from lakeworks.operators.timeseries import neighbours
+from lakeworks.operators.timeseries import DAY_MICROS, neighbours
 
 MONEY = "decimal(18,2)"
 
@@ -139,25 +137,24 @@ def events_for_source(spark, events: DataFrame, source: str = "email") -> DataFr
     )
 
 
-def events_with_email(events: DataFrame, users: DataFrame, **skew) -> DataFrame:
-    """Each event with its user's email; the very active users are joined without a hot task."""
+def events_with_email(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each event with its user's email.
+
+    The busiest user's events stay one partition of the shuffle only until
+    Spark's adaptive skew join splits them, at whatever size that is needed.
+    """
     ev = events.select("user_id", "event_name", "event_timestamp")
-    return skew_safe_left_join(ev, users.select("user_id", "email"), "user_id", **skew).select(
+    return ev.join(users.select("user_id", "email"), "user_id", "left").select(
         "user_id", "event_name", "event_timestamp", "email"
     )
 
 
-def user_event_gaps(events: DataFrame, **skew) -> DataFrame:
+def user_event_gaps(events: DataFrame) -> DataFrame:
     """Previous and next event time of the same user, and the gap to the previous one."""
     ev = distinct_rows(events).select("user_id", "event_name", "event_timestamp")
-    # Hot users are found on the raw rows (one cheap pass over user_id); a
-    # user hot after de-duplication is hot before it.
-    hot = hot_keys(events, "user_id", skew.get("min_rows", DEFAULT_MIN_ROWS),
-                   skew.get("max_keys", DEFAULT_MAX_KEYS))
-    out = neighbours(
-        ev, "user_id", ["event_timestamp", "event_name"],
-        {"event_timestamp": ("prev_timestamp", "next_timestamp")}, hot=hot, **skew,
-    )
+    out = neighbours(ev, "user_id", ["event_timestamp", "event_name"],
+                     {"event_timestamp": ("prev_timestamp", "next_timestamp")},
+                     span=F.expr(f"event_timestamp div {DAY_MICROS}"))
     return out.select(
         "user_id", "event_name", "event_timestamp", "prev_timestamp", "next_timestamp",
         ((F.col("event_timestamp") - F.col("prev_timestamp")) / F.lit(1_000_000.0)).alias("gap_seconds"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.sources.store import delete_path, folder_names, path_exists
+from lakeworks.sources.store import delete_path, folder_names, make_folder, path_exists
 
 
 class KeyedTable:
@@ -28,7 +28,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str],
-                 combine: Callable[[DataFrame], DataFrame], buckets: int = 64):
+                 combine: Callable[[DataFrame], DataFrame] = DataFrame.distinct, buckets: int = 64):
         self.spark, self.keys, self.combine = spark, keys, combine
         self.folder = f"{root.rstrip('/')}/{name}"
         self.schema: StructType | None = None
@@ -63,12 +63,8 @@ class KeyedTable:
         once and stored rows are read only from the buckets they fall in.
         """
         new = self.combine(rows)
-        if self.schema is None:
-            self.schema = new.schema
-            (self.spark.range(1).select(F.lit(self.buckets).alias("_buckets"), *(F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema))
-             .write.mode("overwrite").parquet(f"{self.folder}/columns"))
-        loads = [int(n[5:]) for n in folder_names(self.spark, self.folder) if n.startswith("load=")]
-        number = max(loads, default=0) + 1
+        self._declare(new.schema)
+        number = self._next_load()
         aside = f"{self.folder}/aside-{number:08d}"
         self._write(new.select(*self.schema.names), aside)
         touched = {int(n[7:]) for n in folder_names(self.spark, aside) if n.startswith("bucket=")}
@@ -79,6 +75,29 @@ class KeyedTable:
         delete_path(self.spark, aside)
         return touched
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def replace(self, rows: DataFrame, buckets: set[int]) -> None:
+        """Put ``rows`` in place of all that ``buckets`` hold; no row may belong to another bucket.
+
+        Meant for a table derived from another one with the same keys and number of
+        buckets: what is derived from a bucket lies in the same bucket.
+        """
+        self._declare(rows.schema)
+        if buckets:
+            path = f"{self.folder}/load={self._next_load():08d}"
+            for k in buckets:  # a bucket that ends up without rows must hide its older files too
+                make_folder(self.spark, f"{path}/bucket={k}")
+            self._write(rows.select(*self.schema.names), path, "append")
+
+    def _declare(self, schema: StructType) -> None:
+        """Record the columns and the number of buckets with the first write."""
+        if self.schema is None:
+            self.schema = schema
+            (self.spark.range(1).select(F.lit(self.buckets).alias("_buckets"), *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+             .write.mode("overwrite").parquet(f"{self.folder}/columns"))
+
+    def _next_load(self) -> int:
+        return max((int(n[5:]) for n in folder_names(self.spark, self.folder) if n.startswith("load=")), default=0) + 1
+
+    def _write(self, rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         (rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+         .write.mode(mode).partitionBy("bucket").parquet(path))

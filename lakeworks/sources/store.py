@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _file_system(spark, path)
+    fs.mkdirs(p)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder; false for a file and for a missing path."""
     fs, p = _file_system(spark, path)

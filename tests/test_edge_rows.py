@@ -6,13 +6,14 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators import history
 from lakeworks.operators.dedup import one_per_key_by
-from lakeworks.operators.timeseries import neighbours, repair_negative
+from lakeworks.operators.timeseries import join_latest, neighbours, repair_negative
 from lakeworks.plans import heart, orders, steps
 from lakeworks.sources.landed import cut_fixed_width, split_quoted_csv, split_tabbed
 
@@ -66,17 +67,17 @@ def test_heart_payload_exponent_time_and_bad_lines(spark):
     assert got == [(1, 70.5, dt.datetime(2024, 11, 4, 0, 0)), (1, None, dt.datetime(2024, 11, 4, 1, 0))]
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_repair_at_edges_and_runs(spark, split):
+@pytest.mark.parametrize("hours", [1, 2, 3, 24])
+def test_repair_at_edges_and_runs(spark, hours):
     def t(h):
         return dt.datetime(2024, 1, 1, h)
 
     rows = [(1, t(0), -1.0), (1, t(1), 10.0), (1, t(2), -5.0), (1, t(3), -6.0), (1, t(4), 30.0),
             (2, t(0), 50.0), (2, t(1), -2.0), (2, t(2), None), (1, t(5), -7.0)]
     df = spark.createDataFrame(rows, "device_id int, eventtime timestamp, heartrate double")
-    kw = {"min_rows": 1, "parts": 3} if split else {"min_rows": 10**9}
+    span = F.floor(F.hour("eventtime") / hours)
     got = {(r.device_id, r.eventtime.hour): r.heartrate
-           for r in repair_negative(df, "device_id", "eventtime", "heartrate", **kw).collect()}
+           for r in repair_negative(df, "device_id", "eventtime", "heartrate", span=span).collect()}
     assert got[(1, 0)] is None            # no previous reading
     assert got[(1, 2)] == (10.0 + -6.0) / 2  # raw neighbour, itself negative
     assert got[(1, 3)] == (-5.0 + 30.0) / 2
@@ -85,12 +86,43 @@ def test_repair_at_edges_and_runs(spark, split):
     assert got[(1, 1)] == 10.0 and got[(2, 0)] == 50.0
 
 
-def test_neighbours_with_ties_in_hot_key(spark):
-    rows = [("u", 1, "a"), ("u", 1, "b"), ("u", 2, "a"), ("u", 3, "a"), ("v", 1, "a")]
-    df = spark.createDataFrame(rows, "k string, t long, n string")
-    plain = neighbours(df, "k", ["t", "n"], {"t": ("p", "q")}, min_rows=10**9)
-    split = neighbours(df, "k", ["t", "n"], {"t": ("p", "q")}, min_rows=1, parts=3)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+@pytest.mark.parametrize("length", [1, 2, 5, 100])
+def test_neighbours_equal_a_plain_scan(spark, length):
+    """One busy key, ties, repeated rows and nulls, in spans of several lengths."""
+    rng = random.Random(length)
+    rows = [(rng.choice(["u", "u", "u", "v", None]), rng.choice([None, *range(40)]), rng.choice("ab")) for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, t long, n string").repartition(7)
+    got = neighbours(df, "k", ["t", "n"], {"t": ("p", "q"), "n": ("m", None)}, span=F.expr(f"t div {length}"))
+    want = []
+    for key in ("u", "v", None):
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        for before, r, after in zip([None, *mine], mine, [*mine[1:], None]):
+            want.append((*r, before and before[1], after and after[1], before and before[2]))
+    assert sorted(map(tuple, got.select("k", "t", "n", "p", "q", "m").collect()), key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("within", [1, 7, 30])
+def test_latest_earlier_row_equals_a_search_of_all(spark, within):
+    rng = random.Random(within)
+    start = dt.datetime(2024, 1, 1)
+
+    def draw(n, values):
+        return [(rng.choice(["u", "u", "u", "v", "w", None]), rng.choice([None, *range(60)]), rng.choice(values)) for _ in range(n)]
+
+    left, right = draw(150, [1, 2]), [r for r in draw(60, ["a", "b", None]) if r[0] != "w"]
+
+    def table(rows, kind):
+        timed = [(k, None if t is None else start + dt.timedelta(seconds=t), v) for k, t, v in rows]
+        return spark.createDataFrame(timed, f"k string, t timestamp, {kind}").repartition(5)
+
+    got = join_latest(table(left, "x int"), table(right, "y string"), "k", "t", "y", ("seen_at", "seen"), within * 1_000_000)
+    want = []
+    for k, t, x in left:
+        near = [(s, v is not None, v) for j, s, v in right if None not in (k, t, s) and j == k and 0 <= t - s <= within]
+        at, _, value = max(near, key=lambda r: (r[0], r[1], r[2] or "")) if near else (None, None, None)
+        want.append((k, *(None if s is None else start + dt.timedelta(seconds=s) for s in (t,)), x,
+                     None if at is None else start + dt.timedelta(seconds=at), value))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
 def test_one_per_key_by_keeps_largest(spark):

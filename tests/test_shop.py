@@ -51,25 +51,3 @@ def test_distinct_users_estimate(spark, duck, sf_dir):
     exact = duck.execute("SELECT count(DISTINCT user_id) FROM shop_events").fetchall()[0][0]
     assert abs(d - exact) <= 0.15 * exact
     assert abs(p - exact) <= 0.03 * exact
-
-
-def test_user_event_gaps_split_path_equals_plain(spark, sf_dir):
-    """Range-splitting a hot user gives the same neighbours as one window."""
-    from lakeworks.plans import shop
-    from lakeworks.tables import load
-
-    ev = load(spark, sf_dir, "shop_events")
-    split = shop.user_event_gaps(ev, min_rows=50, parts=5)
-    plain = shop.user_event_gaps(ev, min_rows=10**12)
-    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-
-
-def test_events_with_email_hot_path(spark, sf_dir):
-    from lakeworks.plans import shop
-    from lakeworks.tables import load
-
-    ev, users = load(spark, sf_dir, "shop_events"), load(spark, sf_dir, "shop_users")
-    hot = shop.events_with_email(ev, users, min_rows=10)
-    plain = shop.events_with_email(ev, users, min_rows=10**12)
-    assert hot.count() == ev.count()
-    assert sorted(map(tuple, hot.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
