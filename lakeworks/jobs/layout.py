@@ -34,11 +34,11 @@ def partition_row_counts(spark: SparkSession, tables_dir: str, n: int | None = N
     return scan.unionByName(hashed)
 
 
-def cluster_zorder(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
-    """Shop events rewritten along a Z-curve of user_id and event_timestamp."""
+def cluster_zorder(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Shop events rewritten along a Z-curve of user_id and event_timestamp, in as many files as their number asks for."""
     path = f"{run_folder(spark, 'cluster_zorder')}/events"
     ev = load(spark, tables_dir, "shop_events")
-    write_parquet(layout.zorder(ev, "user_id", "event_timestamp", files), path, mode="overwrite")
+    write_parquet(layout.zorder(ev, "user_id", "event_timestamp", rows_per_file), path, mode="overwrite")
     return spark.read.parquet(path).select("user_id", "event_name", "event_timestamp")
 
 

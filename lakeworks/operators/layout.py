@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.skew import broadcast_if_small
-
 
 def balanced(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
     """Exactly ``n`` partitions: a round-robin shuffle balances rows; without a
@@ -33,7 +31,7 @@ def compacted(df: DataFrame, partition_col: str, max_rows: int = 1_000_000,
     """Rows arranged so that a partitioned write gives one file per partition value,
     or ``ceil(rows / max_rows)`` similar files for a larger value.
 
-    Per-value row counts (one small aggregate, broadcast when its size allows) decide how many
+    Per-value row counts (one small aggregate) decide how many
     tasks a value is spread over; rows are spread by a hash of ``spread``
     columns (default: all columns). Write with ``maxRecordsPerFile = max_rows``
     so that no file exceeds it even when a hash bucket runs over.
@@ -42,7 +40,7 @@ def compacted(df: DataFrame, partition_col: str, max_rows: int = 1_000_000,
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_rows))).cast("int").alias("_nb"))
     cols = spread or [c for c in df.columns if c != partition_col]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_nb"))
-    arranged = df.join(broadcast_if_small(counts), partition_col, "left").withColumn("_b", bucket)
+    arranged = df.join(counts, partition_col, "left").withColumn("_b", bucket)
     return arranged.repartition(F.col(partition_col), F.col("_b")).drop("_nb", "_b")
 
 
@@ -67,9 +65,11 @@ def _bucket(value: Column, bounds: list) -> Column:
     return F.when(value.isNull(), F.lit(0)).otherwise(node(0, len(bounds))) if bounds else F.lit(0)
 
 
-def zorder(df: DataFrame, first: str, second: str, files: int, bits: int = 8,
+def zorder(df: DataFrame, first: str, second: str, rows_per_file: int = 1_000_000, least_files: int = 8, bits: int = 8,
            sample_rows: int = 20_000) -> DataFrame:
-    """Rows ordered along a Z-curve of two columns, range-partitioned into ``files`` parts.
+    """Rows ordered along a Z-curve of two columns, range-partitioned into one part for each ``rows_per_file`` rows.
+
+    There are ``least_files`` parts at least, so that a small table's files can be skipped too.
 
     Each column is mapped to ``2**bits`` buckets at approximate quantiles
     found from a bounded sample, so the mapping is monotone in each column
@@ -93,7 +93,7 @@ def zorder(df: DataFrame, first: str, second: str, files: int, bits: int = 8,
         "_bb", _bucket(F.col(second), bounds[second]))
     return (
         with_buckets.withColumn("_z", _interleave(F.col("_ba"), F.col("_bb"), bits)).drop("_ba", "_bb")
-        .repartitionByRange(files, "_z", first, second)
+        .repartitionByRange(max(least_files, -(-total // rows_per_file)), "_z", first, second)
         .sortWithinPartitions("_z", first, second)
         .drop("_z")
     )

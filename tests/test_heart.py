@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.jobs import heart as jobs
+from lakeworks.operators.timeseries import repair_negative
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 EXACT = [
@@ -32,12 +34,12 @@ def test_matches_sql(spark, duck, sf_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf_dir), duck, sql)
 
 
-def test_repair_split_path(spark, sf_dir):
-    from lakeworks.plans import heart as plan
-
+def test_repair_is_the_same_for_any_length_of_spans(spark, sf_dir):
     silver = jobs.heart_bronze_to_silver(spark, sf_dir)
-    split = plan.repair(silver, min_rows=10, parts=4)
-    assert rows_of_spark(split) == rows_of_spark(plan.repair(silver, min_rows=10**12))
+    by_day, by_month, whole = (
+        sorted(map(tuple, repair_negative(silver, "device_id", "eventtime", "heartrate", ["heartrate"], span=span).collect()), key=repr)
+        for span in (None, F.trunc("eventtime", "month"), F.lit(0)))
+    assert by_day == by_month == whole
 
 
 @pytest.mark.parametrize("name", ["heart_stream_to_bronze", "heart_bronze_state_dedup"])
@@ -81,7 +83,6 @@ def test_medallion_over_batches_and_restart(spark, duck, sf_dir, tmp_path):
     import time
 
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     from lakeworks.streaming import io
     from lakeworks.streaming.heart import HeartStreams
@@ -125,7 +126,6 @@ def test_state_store_bronze_over_batches_and_restart(spark, duck, sf_dir, tmp_pa
     import time
 
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     from lakeworks.streaming import io
     from lakeworks.streaming.heart import HeartStreams

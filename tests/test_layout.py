@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakeworks.jobs import layout as jobs
+from lakeworks.operators.layout import zorder
 from tests.conftest import assert_same_rows
 
 
@@ -30,7 +31,7 @@ def test_partition_row_counts(spark, duck, sf_dir):
 
 
 def test_cluster_zorder(spark, duck, sf_dir):
-    df = jobs.cluster_zorder(spark, sf_dir, 8)
+    df = jobs.cluster_zorder(spark, sf_dir)
     assert_same_rows(df, duck, jobs.CLUSTER_ZORDER_SQL)
     stats = df.groupBy(F.col("_metadata.file_path").alias("f")).agg(
         F.min("event_timestamp").alias("lo"), F.max("event_timestamp").alias("hi"),
@@ -44,6 +45,12 @@ def test_cluster_zorder(spark, duck, sf_dir):
     assert all(os.path.basename(s.f).endswith(".parquet") for s in stats)
 
 
+def test_number_of_clustered_files_follows_the_rows(spark):
+    rows = spark.range(1000).select("id", (F.col("id") * 7 % 1000).alias("other"))
+    assert zorder(rows, "id", "other", rows_per_file=60).rdd.getNumPartitions() == 17
+    assert zorder(rows, "id", "other", rows_per_file=5000).rdd.getNumPartitions() == 8
+
+
 def test_compare_tables(spark, duck, sf_dir):
     assert_same_rows(jobs.compare_tables(spark, sf_dir), duck, jobs.COMPARE_TABLES_SQL)
 
