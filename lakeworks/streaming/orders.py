@@ -1,24 +1,35 @@
 """Streamed JSON orders appended to the batch-built orders and line-items tables.
 
-The landing folder receives one JSON order per line; the stream reads its
-files against a declared schema, one per trigger unless told otherwise. The
-first line of an order id is inserted, and only if the table lacks that id;
+The landing folder receives one JSON order per line. Two chained streams bring
+them into a table. The first reads the landed files against a declared schema,
+one per trigger unless told otherwise, and keeps each micro-batch's lines in a
+folder of its own (rewritten if replayed), so a trigger costs the same however
+large the table is. The second appends all lines that arrived since its last
+run at once, so the table is read once for each run and not for each file.
+
+The first line of an order id is inserted, and only if the table lacks that id;
 orders without an id and line items are inserted by source file. So a
-restarted or replayed micro-batch adds nothing twice. Each micro-batch also records its row and file counts
-in an audit table, one folder per batch id (rewritten if replayed).
+restarted or replayed micro-batch adds nothing twice. An audit table holds the
+row and file counts of each micro-batch of landed files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeworks.plans import orders as plan
-from lakeworks.sources.store import FolderTable
+from lakeworks.sources.store import FolderTable, make_folder
 from lakeworks.streaming import io
 
 DATABASE = "lakeworks_orders"
 
+#: A landed line as it arrived: the order, its file, the split of the file, its place there, and its micro-batch.
+ARRIVED_SCHEMA = StructType([
+    *plan.ORDER_JSON_SCHEMA, StructField("ingest_file_name", StringType()), StructField("_split", LongType()),
+    StructField("_line", LongType()), StructField("batch_id", LongType())])
+
 
 class OrderStreams:
     def __init__(self, spark: SparkSession, root: str, orders: FolderTable, line_items: FolderTable):
@@ -31,24 +42,42 @@ class OrderStreams:
     def _ck(self, name):
         return f"{self.root}/_checkpoints/{name}"
 
+    def _arrived(self, name):
+        # Below the checkpoint, because the lines of a batch id belong to the checkpoint that counts the batches.
+        return f"{self._ck(name)}/arrived"
+
     def read_landing(self, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
         return io.read_folder_stream(self.spark, landing, plan.ORDER_JSON_SCHEMA, "json", max_files_per_trigger=files_per_trigger)
 
+    def _read_arrivals(self, landing: str, lineage: Column | None, name: str, files_per_trigger: int | None,
+                       audit: str | None = None) -> DataFrame:
+        """Take in every landed file, then stream the lines that arrived."""
+        lin = lineage if lineage is not None else F.col("_metadata.file_path")
+        src = self.read_landing(landing, files_per_trigger).withColumns(
+            {"ingest_file_name": lin, "_split": F.col("_metadata.file_block_start")})
+        arrived = self._arrived(name)
+
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            # A split of a file is read in line order by one task, which numbers its rows upwards.
+            lines = batch.withColumn("_line", F.monotonically_increasing_id())
+            lines.write.mode("overwrite").parquet(f"{arrived}/batch_id={batch_id}")
+            if audit:
+                (batch.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ingest_file_name").alias("files"))
+                 .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
+
+        make_folder(self.spark, arrived)
+        io.run_to_end(src.writeStream.queryName(f"{name}_arrivals").option("checkpointLocation", self._ck(name))
+                      .foreachBatch(keep).trigger(availableNow=True).start())
+        return io.read_folder_stream(self.spark, arrived, ARRIVED_SCHEMA)
+
     def start_orders(self, landing: str, lineage: Column | None = None, name: str = "stream_orders",
                      files_per_trigger: int | None = 1):
-        src = self.read_landing(landing, files_per_trigger)
-        lin = lineage if lineage is not None else F.col("_metadata.file_path")
-        staged = src.withColumns({"ingest_file_name": lin, "_split": F.col("_metadata.file_block_start")})
-        audit = self.audit_path
+        """Take in every landed file, then start the stream that appends their orders."""
+        arrivals = self._read_arrivals(landing, lineage, name, files_per_trigger, self.audit_path)
         orders = self.orders
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            # A split of a file is read in line order by one task, which numbers its rows upwards.
-            placed = batch.withColumn("_line", F.monotonically_increasing_id())
-            rows = plan.conform_stream_orders(plan.first_lines(placed, F.struct("ingest_file_name", "_split", "_line")))
-            (batch.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_distinct("ingest_file_name").alias("files"))
-             .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
+            rows = plan.conform_stream_orders(plan.first_lines(batch, F.struct("ingest_file_name", "_split", "_line")))
             if orders.exists():
                 stored = orders.read().select("order_id", "ingest_file_name")
                 named = rows.filter("order_id is not null").join(stored.select("order_id"), "order_id", "left_anti")
@@ -57,7 +86,7 @@ class OrderStreams:
                 rows = named.unionByName(unnamed)
             orders.append(rows.select(*orders.schema.fieldNames()))
 
-        w = (staged.writeStream.queryName(name).option("checkpointLocation", self._ck(name))
+        w = (arrivals.writeStream.queryName(name).option("checkpointLocation", f"{self._ck(name)}/append")
              .foreachBatch(write).trigger(availableNow=True))
         return w.start()
 

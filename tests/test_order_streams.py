@@ -57,3 +57,19 @@ def test_batch_form_keeps_the_first_order_of_each_id(spark):
     facts = plan.conform_stream_orders(plan.stream_order_lines(old))
     table = plan.orders_table(facts, plan.stream_order_lines(landed))
     assert sorted(((r.order_id, r.shipping_address_state) for r in table.collect()), key=repr) == WANTED
+
+
+def test_table_is_written_once_for_all_files_that_landed(spark, tmp_path):
+    landing = tmp_path / "orders" / "stream"
+    landing.mkdir(parents=True)
+    orders = FolderTable(spark, DATABASE, "orders_once", f"{tmp_path}/tables", ["submitted_yyyy_mm"])
+    held = plan.stream_order_lines(spark.createDataFrame([("orders/stream/x.json", 1, order("old", "O"))], "file_name string, line_no long, line string"))
+    orders.append(plan.conform_stream_orders(held))
+    streams = OrderStreams(spark, f"{tmp_path}/tables", orders, FolderTable(spark, DATABASE, "unused", f"{tmp_path}/tables"))
+    for run, ids in enumerate([("a", "b", "c"), ("d", "b", "e")]):
+        for k in ids:
+            (landing / f"{run}-{k}.json").write_text(order(k, f"{k}{run}"))
+        io.run_to_end(streams.start_orders(str(landing), name_below(str(tmp_path))))
+        assert len(list((tmp_path / "tables" / "orders_once").glob("v*/*/*.parquet"))) == run + 2
+    assert stored(orders) == [("a", "a0"), ("b", "b0"), ("c", "c0"), ("d", "d1"), ("e", "e1"), ("old", "O")]
+    assert streams.audit().count() == 6
