@@ -9,18 +9,18 @@ run at once, so the table is read once for each run and not for each file.
 
 The first line of an order id is inserted, and only if the table lacks that id;
 orders without an id and line items are inserted by source file. So a
-restarted or replayed micro-batch adds nothing twice. An audit table holds the
-row and file counts of each micro-batch of landed files.
+restarted or replayed micro-batch adds nothing twice. The audit counts rows and
+files of each micro-batch of landed files from the lines kept for it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from lakeworks.plans import orders as plan
-from lakeworks.sources.store import FolderTable, make_folder
+from lakeworks.sources.store import FolderTable, folder_names, make_folder
 from lakeworks.streaming import io
 
 DATABASE = "lakeworks_orders"
@@ -28,7 +28,7 @@ DATABASE = "lakeworks_orders"
 #: A landed line as it arrived: the order, its file, the split of the file, its place there, and its micro-batch.
 ARRIVED_SCHEMA = StructType([
     *plan.ORDER_JSON_SCHEMA, StructField("ingest_file_name", StringType()), StructField("_split", LongType()),
-    StructField("_line", LongType()), StructField("batch_id", LongType())])
+    StructField("_line", LongType()), StructField("batch_id", IntegerType())])
 
 
 class OrderStreams:
@@ -37,7 +37,6 @@ class OrderStreams:
         self.root = root.rstrip("/")
         self.orders = orders
         self.line_items = line_items
-        self.audit_path = f"{self.root}/order_stream_audit"
 
     def _ck(self, name):
         return f"{self.root}/_checkpoints/{name}"
@@ -49,8 +48,7 @@ class OrderStreams:
     def read_landing(self, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
         return io.read_folder_stream(self.spark, landing, plan.ORDER_JSON_SCHEMA, "json", max_files_per_trigger=files_per_trigger)
 
-    def _read_arrivals(self, landing: str, lineage: Column | None, name: str, files_per_trigger: int | None,
-                       audit: str | None = None) -> DataFrame:
+    def _read_arrivals(self, landing: str, lineage: Column | None, name: str, files_per_trigger: int | None) -> DataFrame:
         """Take in every landed file, then stream the lines that arrived."""
         lin = lineage if lineage is not None else F.col("_metadata.file_path")
         src = self.read_landing(landing, files_per_trigger).withColumns(
@@ -61,9 +59,6 @@ class OrderStreams:
             # A split of a file is read in line order by one task, which numbers its rows upwards.
             lines = batch.withColumn("_line", F.monotonically_increasing_id())
             lines.write.mode("overwrite").parquet(f"{arrived}/batch_id={batch_id}")
-            if audit:
-                (batch.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ingest_file_name").alias("files"))
-                 .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
 
         make_folder(self.spark, arrived)
         io.run_to_end(src.writeStream.queryName(f"{name}_arrivals").option("checkpointLocation", self._ck(name))
@@ -73,7 +68,7 @@ class OrderStreams:
     def start_orders(self, landing: str, lineage: Column | None = None, name: str = "stream_orders",
                      files_per_trigger: int | None = 1):
         """Take in every landed file, then start the stream that appends their orders."""
-        arrivals = self._read_arrivals(landing, lineage, name, files_per_trigger, self.audit_path)
+        arrivals = self._read_arrivals(landing, lineage, name, files_per_trigger)
         orders = self.orders
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -97,5 +92,11 @@ class OrderStreams:
         items = plan.conform_stream_line_items(src.withColumn("ingest_file_name", lin))
         return io.start_keyed_append(items, self.line_items, ["ingest_file_name"], self._ck(name), name)
 
-    def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit_path)
+    def audit(self, name: str = "stream_orders") -> DataFrame:
+        """Rows and files of each micro-batch in which the stream ``name`` took in landed files."""
+        arrived = self._arrived(name)
+        batches = [(int(n.removeprefix("batch_id=")),) for n in folder_names(self.spark, arrived)]
+        counts = self.spark.read.schema(ARRIVED_SCHEMA).parquet(arrived).groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("ingest_file_name").alias("files"))
+        # A micro-batch of empty files has a folder, but no rows.
+        return self.spark.createDataFrame(batches, "batch_id int").join(counts, "batch_id", "left").na.fill(0, ["rows", "files"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,25 @@ def test_table_is_written_once_for_all_files_that_landed(spark, tmp_path):
         assert len(list((tmp_path / "tables" / "orders_once").glob("v*/*/*.parquet"))) == run + 2
     assert stored(orders) == [("a", "a0"), ("b", "b0"), ("c", "c0"), ("d", "d1"), ("e", "e1"), ("old", "O")]
     assert streams.audit().count() == 6
+
+
+def test_audit_counts_lines_that_were_read_once(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "orders" / "stream"
+    landing.mkdir(parents=True)
+    for k, ids in enumerate(["abc", "", "ad"]):
+        (landing / f"{k}.json").write_text("\n".join(order(i, "S") for i in ids))
+        os.utime(landing / f"{k}.json", (1_700_000_000 + k,) * 2)
+    orders = FolderTable(spark, DATABASE, "orders_audited", f"{tmp_path}/tables", ["submitted_yyyy_mm"])
+    held = plan.stream_order_lines(spark.createDataFrame([("orders/stream/x.json", 1, order("old", "O"))], "file_name string, line_no long, line string"))
+    orders.append(plan.conform_stream_orders(held))
+    streams = OrderStreams(spark, f"{tmp_path}/tables", orders, FolderTable(spark, DATABASE, "unused", f"{tmp_path}/tables"))
+    run, read = io.run_to_end, []
+
+    def run_and_count(query):
+        run(query)
+        read.append(sum(p.numInputRows for p in query.recentProgress))
+
+    monkeypatch.setattr(io, "run_to_end", run_and_count)
+    run(streams.start_orders(str(landing), name_below(str(tmp_path))))
+    assert sorted(tuple(r) for r in streams.audit().select("batch_id", "files", "rows").collect()) == [(0, 1, 3), (1, 0, 0), (2, 1, 2)]
+    assert read == [5]
