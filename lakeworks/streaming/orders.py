@@ -87,10 +87,9 @@ class OrderStreams:
 
     def start_line_items(self, landing: str, lineage: Column | None = None, name: str = "stream_line_items",
                          files_per_trigger: int | None = 1):
-        src = self.read_landing(landing, files_per_trigger)
-        lin = lineage if lineage is not None else F.col("_metadata.file_path")
-        items = plan.conform_stream_line_items(src.withColumn("ingest_file_name", lin))
-        return io.start_keyed_append(items, self.line_items, ["ingest_file_name"], self._ck(name), name)
+        """Take in every landed file, then start the stream that appends their orders' products."""
+        items = plan.conform_stream_line_items(self._read_arrivals(landing, lineage, name, files_per_trigger))
+        return io.start_keyed_append(items, self.line_items, ["ingest_file_name"], f"{self._ck(name)}/append", name)
 
     def audit(self, name: str = "stream_orders") -> DataFrame:
         """Rows and files of each micro-batch in which the stream ``name`` took in landed files."""

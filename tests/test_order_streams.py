@@ -96,3 +96,19 @@ def test_audit_counts_lines_that_were_read_once(spark, tmp_path, monkeypatch):
     run(streams.start_orders(str(landing), name_below(str(tmp_path))))
     assert sorted(tuple(r) for r in streams.audit().select("batch_id", "files", "rows").collect()) == [(0, 1, 3), (1, 0, 0), (2, 1, 2)]
     assert read == [5]
+
+
+def test_line_items_of_all_landed_files_are_written_once(spark, tmp_path):
+    landing = tmp_path / "orders" / "stream"
+    landing.mkdir(parents=True)
+    product = {"productId": "p", "quantity": 2, "soldPrice": 1.005}
+    for k in "abc":
+        (landing / f"{k}.json").write_text(order(k, "S", [product, product]))
+    items = FolderTable(spark, DATABASE, "items_once", f"{tmp_path}/tables")
+    streams = OrderStreams(spark, f"{tmp_path}/tables", FolderTable(spark, DATABASE, "unused", f"{tmp_path}/tables"), items)
+    appended, append = [], items.append
+    items.append = lambda rows: (appended.append(1), append(rows))
+    for name in ("items", "items_again"):
+        io.run_to_end(streams.start_line_items(str(landing), name_below(str(tmp_path)), name=name))
+        assert sorted(r.order_id for r in items.read().collect()) == list("aabbcc")
+    assert len(appended) == 2
