@@ -9,6 +9,7 @@ from lakeworks.operators import layout, quality
 from lakeworks.operators.dedup import distinct_rows, one_per_key
 from lakeworks.session import run_folder, use_utc
 from lakeworks.sources.sinks import write_parquet
+from lakeworks.sources.store import write_balanced
 from lakeworks.tables import load
 
 
@@ -16,8 +17,7 @@ def write_events_balanced(spark: SparkSession, tables_dir: str, n: int = 8) -> D
     """The distinct shop events written as exactly ``n`` files of balanced row counts."""
     use_utc(spark)
     path = f"{run_folder(spark, 'write_events_balanced')}/events"
-    write_parquet(layout.balanced(distinct_rows(load(spark, tables_dir, "shop_events")), n), path,
-                  mode="overwrite")
+    write_balanced(distinct_rows(load(spark, tables_dir, "shop_events")), path, n)
     return spark.read.parquet(path).select("user_id", "event_name", "event_timestamp")
 
 

@@ -10,14 +10,20 @@ The catalog entry of the table's name is brought up to date after each write.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeworks.sources.sinks import register_table, write_parquet
 
 #: Files that a committed batch write and a streaming file sink leave in a folder.
 COMMITTED = ("_SUCCESS", "_spark_metadata")
 
+UNION_JOINS_PARTITIONS = "spark.sql.unionOutputPartitioning"
+
 
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path's scheme, and the path."""
@@ -53,6 +59,34 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def write_balanced(df: DataFrame, path: str, n: int) -> None:
+    """Write ``df`` as ``n`` Parquet files of balanced row counts.
+
+    One task must write each file, whatever its size. So the rows are first
+    dealt to ``n`` groups of compressed column files, by as many tasks as
+    ``df`` has; the task of a file then reads its columns, which are several
+    times smaller than shuffled rows.
+    """
+    spark, aside = df.sparkSession, f"{path}-{uuid.uuid4().hex[:12]}"
+    # Each task deals its rows in turn, from a group of its own on.
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    write_parquet(df.withColumn("_group", F.pmod(turn, F.lit(n)).cast("int")), aside, partition_by=["_group"],
+                  compression="zstd", rebalance=False)
+    dealt = spark.read.schema(StructType([*df.schema, StructField("_group", IntegerType())])).parquet(aside)
+    groups = [dealt.filter(F.col("_group") == k).drop("_group").coalesce(1) for k in range(n)]
+    # Spark may join the single partitions of a union into one; each must stay a task of its own here.
+    joining = spark.conf.get(UNION_JOINS_PARTITIONS, None)
+    spark.conf.set(UNION_JOINS_PARTITIONS, "false")
+    try:
+        write_parquet(reduce(DataFrame.unionByName, groups), path, mode="overwrite")
+    finally:
+        if joining is None:
+            spark.conf.unset(UNION_JOINS_PARTITIONS)
+        else:
+            spark.conf.set(UNION_JOINS_PARTITIONS, joining)
+    delete_path(spark, aside)
+
+
 class FolderTable:
     """A named table stored in ``<root>/<name>/v<NNNN>`` folders."""
 

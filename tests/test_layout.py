@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.jobs import layout as jobs
 from lakeworks.operators.layout import zorder
+from lakeworks.sources import store
 from tests.conftest import assert_same_rows
 
 
@@ -20,6 +21,24 @@ def test_write_events_balanced(spark, duck, sf_dir):
     assert all(abs(c - mean) <= max(1, 0.1 * mean) for c in counts)
 
 
+def test_balanced_files_are_not_written_from_shuffled_rows(spark, tmp_path, monkeypatch):
+    plans, write = {}, store.write_parquet
+
+    def note_plan(df, path, **options):
+        plans[path] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, **options)
+
+    monkeypatch.setattr(store, "write_parquet", note_plan)
+    rows = spark.range(1000, numPartitions=7).select("id", F.struct(F.col("id").cast("string").alias("name")).alias("nested"))
+    path = f"{tmp_path}/rows"
+    store.write_balanced(rows, path, 5)
+    assert "Exchange" not in plans[path]
+    assert sorted(spark.read.parquet(path).collect()) == sorted(rows.collect())
+    counts = [r[1] for r in spark.read.parquet(path).groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert len(counts) == 5 and all(180 <= c <= 220 for c in counts)
+    assert os.listdir(tmp_path) == ["rows"]
+
+
 def test_partition_row_counts(spark, duck, sf_dir):
     df = jobs.partition_row_counts(spark, sf_dir, 8)
     total = duck.execute("SELECT count(*) FROM shop_events").fetchall()[0][0]
