@@ -4,11 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once; nested fields and list elements take part, null equals null."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each distinct row once; nested fields and list elements take part, null equals null.
+
+    ``keep`` names the columns to return, all by default. The other columns still
+    tell rows apart, but only two hashes of them, 128 bits together, are shuffled.
+    """
+    if keep is None:
+        return df.distinct()
+    others = [part for f in df.schema if f.name not in keep for part in _hash_parts(df[f.name], f.dataType)]
+    hashes = [F.xxhash64(F.lit(k), *others).alias(f"_hash{k}") for k in (0, 1)]
+    return df.select(*keep, *hashes).distinct().select(*keep)
+
+
+def _hash_parts(value: Column, kind: DataType) -> list[Column]:
+    """Inputs that give different hashes for different values; a hash alone passes over nulls and list borders."""
+    if isinstance(kind, StructType):
+        return [value.isNull(), *(part for f in kind for part in _hash_parts(value[f.name], f.dataType))]
+    if isinstance(kind, ArrayType):
+        parts = F.transform(value, lambda element: F.struct(*_hash_parts(element, kind.elementType)))
+        return [F.when(value.isNull(), -1).otherwise(F.size(value)), parts]
+    return [value.isNull(), value]
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

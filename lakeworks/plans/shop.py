@@ -151,7 +151,7 @@ def events_with_email(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_event_gaps(events: DataFrame) -> DataFrame:
     """Previous and next event time of the same user, and the gap to the previous one."""
-    ev = distinct_rows(events).select("user_id", "event_name", "event_timestamp")
+    ev = distinct_rows(events, keep=["user_id", "event_name", "event_timestamp"])
     out = neighbours(ev, "user_id", ["event_timestamp", "event_name"],
                      {"event_timestamp": ("prev_timestamp", "next_timestamp")},
                      span=F.expr(f"event_timestamp div {DAY_MICROS}"))

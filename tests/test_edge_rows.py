@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators import history
-from lakeworks.operators.dedup import one_per_key_by
+from lakeworks.operators.dedup import distinct_rows, one_per_key_by
 from lakeworks.operators.timeseries import join_latest, neighbours, repair_negative
 from lakeworks.plans import heart, orders, steps
 from lakeworks.sources.landed import cut_fixed_width, split_quoted_csv, split_tabbed
@@ -86,6 +86,21 @@ def test_repair_at_edges_and_runs(spark, hours):
     assert got[(1, 1)] == 10.0 and got[(2, 0)] == 50.0
 
 
+def test_distinct_rows_with_few_columns_kept(spark):
+    """The columns left out still tell rows apart, wherever their nulls, empty texts and list borders lie."""
+    kind = "k string, a string, b string, x double, s struct<a: string, b: string>, l array<struct<c: string, d: double>>"
+    pairs = [(None, None), (None, ""), ("", None), (None, "null"), ("null", None), ("ab", "c"), ("a", "bc")]
+    numbers = [None, 0.0, -0.0, 1.0, float("nan"), float("-nan")]
+    lists = [None, [], [None], [None, None], [(None, None)], [("a", 0.0)], [("a", -0.0)], [("a", None), (None, 0.0)], [(None, 0.0), ("a", None)]]
+    rows = ([(k, *p, None, None, None) for k in ("u", None) for p in pairs] + [("u", None, None, x, None, None) for x in numbers]
+            + [("u", None, None, None, p, None) for p in pairs] + [("u", None, None, None, None, v) for v in lists])
+    df = spark.createDataFrame(rows + rows[::2], kind).repartition(5)
+    for keep in (["k"], ["k", "x"], ["l", "a"], df.columns):
+        found, whole = (sorted(map(repr, d.collect())) for d in (distinct_rows(df, keep), df.distinct().select(*keep)))
+        assert found == whole
+    assert distinct_rows(df.limit(0), ["k"]).count() == 0
+
+
 @pytest.mark.parametrize("length", [1, 2, 5, 100])
 def test_neighbours_equal_a_plain_scan(spark, length):
     """One busy key, ties, repeated rows and nulls, in spans of several lengths."""

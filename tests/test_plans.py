@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,9 @@ def test_event_date_filter_prunes_partitions(spark, sf_dir):
     text = plan_text(silver.filter(F.col("p_eventdate") == F.lit(day)))
     assert "PartitionFilters: [isnotnull(p_eventdate" in text
     assert "WholeStageCodegen" in text or "codegen id" in text
+
+
+def test_gaps_do_not_shuffle_whole_events(spark, sf_dir):
+    text = plan_text(shop.user_event_gaps(spark, sf_dir))
+    dealt_by = re.findall(r"hashpartitioning\((.*?)\)", text)
+    assert dealt_by and not any(name in keys for keys in dealt_by for name in ("device", "geo", "items", "ecommerce"))
