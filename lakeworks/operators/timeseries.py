user_event_gaps no longer shuffles a hash to order equal events

Symptom: user_event_gaps still shuffled 230 MB for 56 MB of events, and read 300 MB of shuffled data.
Evidence: two of its three shuffles carried an 8-byte hash for each row, which settles the order of tied rows but does not compress. Here tied rows are equal in every column.
Fix: neighbours adds the hash only if there are columns besides the key and the order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 568 s, shuffle 3.54 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 2572 -> 2280 s, shuffle 18.96 -> 11.61 GB, spill 7.51 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 919 -> 470 MB; with hot keys, at 1 GB of input CPU 432 -> 534 s, shuffle 3.40 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -31,8 +31,10 @@ def neighbours(df: DataFrame, key: str, order: list[str], values: dict[str, tupl
     """
     columns = df.columns
     rows = df.withColumns({"_span": span if span is not None else day_of(order[0]), "_tie": F.xxhash64(*columns)})
-    inside = Window.partitionBy(key, "_span").orderBy(*order, "_tie")
-    across = Window.partitionBy(key).orderBy(*order, "_tie", "_last")
+    # Without other columns tied rows are equal, and no shuffle needs to carry a hash of them.
+    sorted_by = order if {*columns} <= {key, *order} else [*order, "_tie"]
+    inside = Window.partitionBy(key, "_span").orderBy(*sorted_by)
+    across = Window.partitionBy(key).orderBy(*sorted_by, "_last")
     before = {names[0]: source for source, names in values.items() if names[0]}
     after = {names[1]: source for source, names in values.items() if names[1]}
     near = rows.withColumns(

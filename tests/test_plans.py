@@ -46,7 +46,12 @@ def test_event_date_filter_prunes_partitions(spark, sf_dir):
     assert "WholeStageCodegen" in text or "codegen id" in text
 
 
+def shuffle_keys(text: str) -> list[str]:
+    return re.findall(r"hashpartitioning\((.*?)\)", text)
+
+
 def test_gaps_do_not_shuffle_whole_events(spark, sf_dir):
     text = plan_text(shop.user_event_gaps(spark, sf_dir))
-    dealt_by = re.findall(r"hashpartitioning\((.*?)\)", text)
+    dealt_by = shuffle_keys(text)
     assert dealt_by and not any(name in keys for keys in dealt_by for name in ("device", "geo", "items", "ecommerce"))
+    assert "_tie" not in text  # tied events are equal in all columns that are left
