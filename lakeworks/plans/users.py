@@ -43,9 +43,10 @@ def sessions(events: DataFrame, gap_minutes: int = 30, span_hours: int = 24) ->
     for the busiest user.
     """
     gap, span = gap_minutes * 60_000_000, span_hours * 3_600_000_000
-    rows = distinct_rows(events).select("user_id", F.expr(f"event_timestamp div {span}").alias("span"),
-                                        F.col("event_timestamp").alias("first"), F.col("event_timestamp").alias("last"),
-                                        F.lit(1).cast("bigint").alias("events"), F.coalesce(F.col("event_name") == "purchase", F.lit(False)).alias("purchased"))
+    marked = events.withColumn("purchased", F.coalesce(F.col("event_name") == "purchase", F.lit(False)))
+    rows = distinct_rows(marked, keep=["user_id", "event_timestamp", "purchased"]).select(
+        "user_id", F.expr(f"event_timestamp div {span}").alias("span"), F.col("event_timestamp").alias("first"),
+        F.col("event_timestamp").alias("last"), F.lit(1).cast("bigint").alias("events"), "purchased")
     parts = _join_close(rows, ["user_id", "span"], gap)
     return _join_close(parts, ["user_id"], gap).select(
         "user_id", from_micros("first").alias("session_start"), from_micros("last").alias("session_end"), "events", "purchased")

@@ -14,6 +14,7 @@ from lakeworks.plans import users as plan
 from lakeworks.sources.keyed import KeyedTable
 from lakeworks.sources.store import folder_names
 from tests.conftest import assert_same_rows
+from tests.test_plans import plan_text, shuffle_keys
 
 MINUTE, DAY = 60_000_000, 86_400_000_000
 EVENT = "user_id string, event_timestamp long, event_name string, device string, traffic_source string, geo struct<city: string, state: string>"
@@ -84,6 +85,18 @@ def test_sessions(spark):
     assert found([k * 29 * MINUTE for k in range(150)]) == [(0, 150, True)]
 
 
+def test_sessions_count_events_that_differ_in_any_column(spark):
+    rows = [("u", 5, None, None, None, None), ("u", 5, None, "iOS", None, None), ("u", 5, None, None, "iOS", None), ("u", 5, None, None, None, (None, None)),
+            ("u", 5, "purchase", None, None, None), ("u", 5, None, "iOS", None, None), (None, 5, None, None, None, None), (None, 5, None, None, None, None)]
+    got = plan.sessions(spark.createDataFrame(rows, EVENT))
+    assert sorted((r.user_id or "", r.events, r.purchased) for r in got.collect()) == [("", 1, False), ("u", 5, True)]
+
+
+def test_sessions_do_not_shuffle_whole_events(spark, sf_dir):
+    dealt_by = shuffle_keys(plan_text(jobs.user_sessions(spark, sf_dir)))
+    assert dealt_by and not any(name in keys for keys in dealt_by for name in ("device", "geo", "items", "ecommerce"))
+
+
 def test_funnel_needs_steps_in_order(spark):
     rows = [("a", 5, "product_view", "iOS"), ("a", 5, "add_to_cart", "Android"), ("a", 4, "checkout", "iOS"), ("a", 9, "purchase", "iOS"),
             ("b", 1, "product_view", "tv"), ("b", 1, "add_to_cart", None), ("b", 1, "checkout", "tv"), ("b", 1, "purchase", "tv"),
