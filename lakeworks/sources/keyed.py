stream_activity_heart_rate combines new readings with stored ones in one step

Symptom: stream_activity_heart_rate shuffled 361 MB for 10 MB of landed lines, and read 377 MB of shuffled data.
Evidence: four shuffles of about 82 MB each. A load removed repeats and sorted rows into buckets twice, first for the new rows and then with the stored ones; three quarters of a row was the text of its payload's hash.
Fix: KeyedTable.load writes new rows aside as they come and combines them once, with the stored rows. Repeated payloads are found by the bytes of the hash; the stored table keeps its format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 812 -> 515 s, shuffle 3.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.12 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 201 -> 193 MB; at 6 GB of input CPU 2578 -> 1819 s, shuffle 21.99 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.71 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 868 -> 557 s, shuffle 3.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.12 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 193 MB.

@@ -59,19 +59,19 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> set[int]:
         """Merge ``rows`` into the table; returns the buckets that were rewritten.
 
-        The new rows are combined and written aside first, so their source is read
-        once and stored rows are read only from the buckets they fall in.
+        The new rows are written aside as they come, so their source is read once and
+        stored rows are read only from the buckets they fall in. Both are then combined
+        in one step.
         """
-        new = self.combine(rows)
-        self._declare(new.schema)
+        self._declare(self.combine(rows).schema)
         number = self._next_load()
         aside = f"{self.folder}/aside-{number:08d}"
-        self._write(new.select(*self.schema.names), aside)
-        touched = {int(n[7:]) for n in folder_names(self.spark, aside) if n.startswith("bucket=")}
+        rows.select(*self.schema.names, self._bucket().alias("bucket")).write.mode("overwrite").parquet(aside)
+        fresh = self.spark.read.parquet(aside)
+        touched = {r.bucket for r in fresh.select("bucket").distinct().collect()}
         if touched:
-            fresh = self.spark.read.schema(self.schema).parquet(*(f"{aside}/bucket={k}" for k in sorted(touched)))
-            self._write(self.combine(self.read(touched).unionByName(fresh)).select(*self.schema.names),
-                        f"{self.folder}/load={number:08d}")
+            both = self.read(touched).unionByName(fresh.drop("bucket"))
+            self._write(self.combine(both).select(*self.schema.names), f"{self.folder}/load={number:08d}")
         delete_path(self.spark, aside)
         return touched
 

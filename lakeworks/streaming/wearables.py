@@ -43,7 +43,9 @@ def readings(lines: DataFrame, wearers: DataFrame) -> DataFrame:
 
 
 def one_per_payload(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["device_id", "feed", "payload"])
+    """Rows are compared by the bytes of the payload's hash, half as long to shuffle as its text."""
+    short = rows.withColumn("payload", F.unhex("payload"))
+    return short.dropDuplicates(["device_id", "feed", "payload"]).withColumn("payload", F.lower(F.hex("payload")))
 
 
 def hourly_activity(rows: DataFrame) -> DataFrame:

@@ -72,6 +72,19 @@ def test_load_touches_only_its_buckets(spark, tmp_path):
     assert again.load(late.filter(F.lit(False))) == set()
 
 
+def test_load_deals_rows_to_buckets_once(spark, tmp_path, monkeypatch):
+    """New rows are sorted into buckets together with the stored ones, not once before on their own."""
+    dealt, write = [], KeyedTable._write
+    monkeypatch.setattr(KeyedTable, "_write", lambda self, rows, path, *mode: (dealt.append(path), write(self, rows, path, *mode)))
+    table = KeyedTable(spark, str(tmp_path), "profiles", ["user_id"], plan.latest_states, buckets=3)
+    rows = made_events(random.Random(3), 60)
+    for part in (rows[:30], rows[20:]):
+        table.load(plan.event_states(spark.createDataFrame([*part, (None, 1, "a", None, None, None)], EVENT)))
+    assert [p.rsplit("/", 1)[1] for p in dealt] == ["load=00000001", "load=00000002"]
+    assert sorted(map(tuple, table.read().filter("user_id is not null").collect())) == plain_profiles(rows)
+    assert table.read().filter("user_id is null").count() == 1
+
+
 def test_sessions(spark):
     def found(times, name="home"):
         rows = [("u", t, name if k else "purchase", None, None, None) for k, t in enumerate(times)]

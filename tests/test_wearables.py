@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from lakeworks.jobs import game, streams
 from lakeworks.session import use_utc
 from lakeworks.streaming import io
-from lakeworks.streaming.wearables import ActivityStream, feed_lines
+from lakeworks.streaming.wearables import ActivityStream, feed_lines, one_per_payload
 from lakeworks.tables import load
 from tests.conftest import assert_same_rows
+from tests.test_plans import plan_text
 
 
 def test_activity_equals_sql(spark, duck, sf_dir):
@@ -22,6 +23,13 @@ def test_purchase_ads_equal_sql(spark, duck, sf_dir):
     assert_same_rows(found, duck, game.PURCHASE_ADS_SQL)
 
 
+def test_payloads_are_shuffled_as_bytes_and_kept_as_text(spark):
+    rows = spark.sql("select id % 2 as device_id, 'heart' as feed, sha2(cast(id % 5 as string), 256) as payload, id % 5 as heartrate from range(40)")
+    found = one_per_payload(rows)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.distinct().collect()))
+    assert "unhex(" in plan_text(found)
+
+
 def test_late_lines_and_restarts(spark, small_dir, tmp_path):
     """Lines that land in several parts, in another order and partly twice, give the hours of a single load."""
     use_utc(spark)
